@@ -25,13 +25,16 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
 def running_totals(df: DataFrame, order: list[str | Column],
                    sums: dict[str, Column] | None = None,
                    partitions: int | None = None,
-                   position: str = "_pos", total: str | None = None) -> DataFrame:
+                   position: str = "_pos", total: str | None = None,
+                   totals: bool = False) -> DataFrame:
     """Add a 0-based global ``position`` and inclusive running sums.
 
     ``order`` must be a total order (end with a unique column). ``sums`` maps
     an output name to a numeric column expression; the output holds, for
     each row, the sum of that expression over this row and every row
-    before it in the order.
+    before it in the order. With ``totals`` each sum also gets a
+    ``<name>_total`` column holding its grand total; ``total`` names a
+    column for the overall row count.
     """
     sums = sums or {}
     spark = df.sparkSession
@@ -56,6 +59,8 @@ def running_totals(df: DataFrame, order: list[str | Column],
         F.sum("_n").over(everything).alias("_total_n"),
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
+          for name in sums],
+        *[F.coalesce(F.sum(f"_t_{name}").over(everything), F.lit(0)).alias(f"_all_{name}")
           for name in sums])
 
     inside = Window.partitionBy(_PART).orderBy(*cols).rowsBetween(
@@ -67,7 +72,10 @@ def running_totals(df: DataFrame, order: list[str | Column],
         out = out.withColumn(name, F.col(f"_off_{name}") + F.sum(f"_v_{name}").over(inside))
     if total:
         out = out.withColumn(total, F.col("_total_n"))
-    drop = [_PART, "_off_n", "_total_n", *[f"_off_{n}" for n in sums], *[f"_v_{n}" for n in sums]]
+    if totals:
+        out = out.withColumns({f"{name}_total": F.col(f"_all_{name}") for name in sums})
+    drop = [_PART, "_off_n", "_total_n", *[f"_off_{n}" for n in sums],
+            *[f"_v_{n}" for n in sums], *[f"_all_{n}" for n in sums]]
     return out.drop(*drop)
 
 

@@ -15,6 +15,7 @@ large share of the rows does not overload a single reducer.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -589,13 +590,18 @@ def rule_propensity(customers: DataFrame, transactions: DataFrame, tickets: Data
     def z(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0))
 
-    p = (F.lit(0.1) + z("_failed") * 0.05 + z("_tickets") * 0.02 + z("_billing") * 0.1
-         + z("_cancel") * 0.3
-         + F.when(F.col("_sat").isNotNull() & (F.col("_sat") < 3), F.lit(0.15)).otherwise(F.lit(0.0)))
+    def d(text: str) -> Column:
+        return F.lit(Decimal(text))
+
+    # Exact decimal arithmetic: equal propensities compare equal, so ties
+    # stay ties in curves and rank statistics.
+    p = (d("0.1") + z("_failed") * d("0.05") + z("_tickets") * d("0.02") + z("_billing") * d("0.1")
+         + z("_cancel") * d("0.3")
+         + F.when(F.col("_sat").isNotNull() & (F.col("_sat") < 3), d("0.15")).otherwise(d("0")))
     tenure_months = days_since(as_of, "account_creation_date").cast("double") / 30.0
-    p = p * F.when(tenure_months > 12, F.lit(0.8)).otherwise(F.lit(1.0))
-    p = p * F.when(F.col("subscription_type") == "Enterprise", F.lit(0.7)).otherwise(F.lit(1.0))
-    return j.select("customer_id", F.least(p, F.lit(cap)).cast("double").alias("propensity"))
+    p = p * F.when(tenure_months > 12, d("0.8")).otherwise(d("1"))
+    p = p * F.when(F.col("subscription_type") == "Enterprise", d("0.7")).otherwise(d("1"))
+    return j.select("customer_id", F.least(p, F.lit(Decimal(str(cap)))).cast("double").alias("propensity"))
 
 
 def enrich_labels(customers: DataFrame, transactions: DataFrame, tickets: DataFrame,
