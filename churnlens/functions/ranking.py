@@ -26,7 +26,8 @@ def running_totals(df: DataFrame, order: list[str | Column],
                    sums: dict[str, Column] | None = None,
                    partitions: int | None = None,
                    position: str = "_pos", total: str | None = None,
-                   totals: bool = False) -> DataFrame:
+                   totals: bool = False,
+                   maxes_before: dict[str, Column] | None = None) -> DataFrame:
     """Add a 0-based global ``position`` and inclusive running sums.
 
     ``order`` must be a total order (end with a unique column). ``sums`` maps
@@ -34,14 +35,18 @@ def running_totals(df: DataFrame, order: list[str | Column],
     each row, the sum of that expression over this row and every row
     before it in the order. With ``totals`` each sum also gets a
     ``<name>_total`` column holding its grand total; ``total`` names a
-    column for the overall row count.
+    column for the overall row count. ``maxes_before`` maps an output name
+    to an expression whose maximum over the rows strictly before each row
+    is returned (null for the first row).
     """
     sums = sums or {}
+    maxes = maxes_before or {}
     spark = df.sparkSession
     shared_dir(spark)  # fails early when no reliable checkpoint folder is set
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     cols = _order_cols(order)
-    staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in sums.items()])
+    staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in sums.items()],
+                       *[expr.alias(f"_x_{name}") for name, expr in maxes.items()])
     ranged = (staged.repartitionByRange(n, *cols)
                     .sortWithinPartitions(*cols)
                     .withColumn(_PART, F.spark_partition_id()))
@@ -51,7 +56,8 @@ def running_totals(df: DataFrame, order: list[str | Column],
 
     part_totals = ranged.groupBy(_PART).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(F.col(f"_v_{name}")).alias(f"_t_{name}") for name in sums])
+        *[F.sum(F.col(f"_v_{name}")).alias(f"_t_{name}") for name in sums],
+        *[F.max(F.col(f"_x_{name}")).alias(f"_m_{name}") for name in maxes])
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     offsets = part_totals.select(
@@ -61,7 +67,8 @@ def running_totals(df: DataFrame, order: list[str | Column],
         *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
           for name in sums],
         *[F.coalesce(F.sum(f"_t_{name}").over(everything), F.lit(0)).alias(f"_all_{name}")
-          for name in sums])
+          for name in sums],
+        *[F.max(f"_m_{name}").over(before).alias(f"_mo_{name}") for name in maxes])
 
     inside = Window.partitionBy(_PART).orderBy(*cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -70,12 +77,16 @@ def running_totals(df: DataFrame, order: list[str | Column],
         Window.partitionBy(_PART).orderBy(*cols)) - 1)
     for name in sums:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.sum(f"_v_{name}").over(inside))
+    earlier = Window.partitionBy(_PART).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    for name in maxes:
+        out = out.withColumn(name, F.greatest(F.col(f"_mo_{name}"), F.max(f"_x_{name}").over(earlier)))
     if total:
         out = out.withColumn(total, F.col("_total_n"))
     if totals:
         out = out.withColumns({f"{name}_total": F.col(f"_all_{name}") for name in sums})
     drop = [_PART, "_off_n", "_total_n", *[f"_off_{n}" for n in sums],
-            *[f"_v_{n}" for n in sums], *[f"_all_{n}" for n in sums]]
+            *[f"_v_{n}" for n in sums], *[f"_all_{n}" for n in sums],
+            *[f"_x_{n}" for n in maxes], *[f"_mo_{n}" for n in maxes]]
     return out.drop(*drop)
 
 
