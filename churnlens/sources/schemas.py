@@ -6,9 +6,31 @@ inference and a malformed file fails loudly instead of drifting types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
 
-CUSTOMERS = StructType.fromDDL(
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType,
+                               IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType, TimestampType)
+
+_SIMPLE: dict[str, DataType] = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(),
+    "double": DoubleType(), "boolean": BooleanType(), "date": DateType(),
+    "timestamp": TimestampType(), "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """Build a flat schema from "name type, ..." without needing a session."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, typ = part.split(None, 1)
+        typ = typ.strip()
+        dec = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", typ)
+        fields.append(StructField(name, DecimalType(int(dec[1]), int(dec[2])) if dec else _SIMPLE[typ]))
+    return StructType(fields)
+
+
+CUSTOMERS = _schema(
     "customer_id string, first_name string, last_name string, email string, phone string, "
     "date_of_birth date, province string, city string, postal_code string, "
     "account_creation_date date, subscription_type string, monthly_charges decimal(10,2), "
@@ -16,27 +38,27 @@ CUSTOMERS = StructType.fromDDL(
     "paperless_billing boolean, auto_pay boolean, referral_code string, last_login_date date, "
     "account_status string, created_at timestamp_ntz, updated_at timestamp_ntz")
 
-TRANSACTIONS = StructType.fromDDL(
+TRANSACTIONS = _schema(
     "transaction_id string, customer_id string, transaction_date date, transaction_type string, "
     "amount decimal(10,2), currency string, payment_method string, status string, "
     "description string, merchant_category string, is_recurring boolean, failure_reason string, "
     "processing_fee decimal(10,2), created_at timestamp_ntz")
 
-TICKETS = StructType.fromDDL(
+TICKETS = _schema(
     "ticket_id string, customer_id string, created_date date, issue_category string, "
     "priority string, status string, resolution_date date, satisfaction_score int, "
     "agent_id string, channel string, first_response_time_hours int, resolution_time_hours int, "
     "escalated boolean, description string, resolution_notes string, created_at timestamp_ntz, "
     "updated_at timestamp_ntz")
 
-LABELS = StructType.fromDDL(
+LABELS = _schema(
     "customer_id string, churn_date date, is_churned boolean, churn_reason string, "
     "churn_type string, days_since_last_transaction int, last_transaction_date date, "
     "total_customer_value decimal(10,2), customer_lifetime_months double, "
     "win_back_eligible boolean, prediction_date date, actual_churn_date date, "
     "created_at timestamp_ntz, updated_at timestamp_ntz")
 
-SCORE_REQUESTS = StructType.fromDDL(
+SCORE_REQUESTS = _schema(
     "request_id string, received_at timestamp, customer_id string, monthly_charges double, "
     "total_charges double, total_amount double, avg_amount double, std_amount double, "
     "failure_rate double, avg_satisfaction double, min_satisfaction double, "
@@ -47,21 +69,21 @@ SCORE_REQUESTS = StructType.fromDDL(
     "cancellation_tickets int, paperless_billing int, auto_pay int, subscription_type string, "
     "province string, payment_method string")
 
-PREDICTION_LOG = StructType.fromDDL(
+PREDICTION_LOG = _schema(
     "logged_at timestamp, ingested_at timestamp, request_id string, customer_id string, "
     "churn_probability double, will_churn boolean, confidence double, summary string, "
     "model_version string")
 
-FEEDBACK_LOG = StructType.fromDDL(
+FEEDBACK_LOG = _schema(
     "logged_at timestamp, ingested_at timestamp, customer_id string, predicted_churn boolean, "
     "actual_churn boolean, feedback_type string, confidence double, rating int, notes string")
 
-REQUEST_LOG = StructType.fromDDL(
+REQUEST_LOG = _schema(
     "logged_at timestamp, ingested_at timestamp, request_id string, peer_ip string, "
     "forwarded_for string, real_ip string, api_key string, endpoint string, http_method string, "
     "duration_ms double, status_code int")
 
-API_KEYS = StructType.fromDDL(
+API_KEYS = _schema(
     "api_key string, tier string, is_blocked boolean, issued_at timestamp, label string")
 
 SCHEMAS: dict[str, StructType] = {
