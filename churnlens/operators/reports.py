@@ -228,15 +228,11 @@ def visual_scores(customers: DataFrame, transactions: DataFrame, tickets: DataFr
 
 
 def correlation_matrix(scores: DataFrame, columns: list[str] = MATRIX_FEATURES) -> DataFrame:
-    """All ordered pairs' Pearson r in one aggregate, returned long."""
-    pairs = [(a, b) for a in columns for b in columns]
-    aggs = [pearson(a, b).alias(f"{i}") for i, (a, b) in enumerate(pairs)]
-    row = scores.agg(*aggs)
-    long = row.unpivot([], [str(i) for i in range(len(pairs))], "_pair", "correlation")
-    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
-    return long.select(F.element_at(names, F.col("_pair").cast("int") + 1)["a"].alias("feature_a"),
-                       F.element_at(names, F.col("_pair").cast("int") + 1)["b"].alias("feature_b"),
-                       "correlation")
+    """All ordered pairs' Pearson r in one aggregate pass, returned long."""
+    cells = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                               pearson(a, b).alias("correlation"))
+                      for a in columns for b in columns])
+    return scores.agg(cells.alias("_cells")).select(F.inline("_cells"))
 
 
 def churn_rate_by(customers: DataFrame, labels: DataFrame,

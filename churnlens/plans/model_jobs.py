@@ -219,13 +219,14 @@ def aligned(bundle: mdl.Bundle, rows: DataFrame, key: str) -> DataFrame:
 
 
 def score_frame(bundle: mdl.Bundle, rows: DataFrame, key: str = "customer_id",
-                threshold: float = 0.5) -> DataFrame:
-    x = aligned(bundle, rows, key)
+                threshold: float = 0.5, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Churn probability, decision and confidence, with the aligned inputs kept."""
+    x = rows.select(key, *keep, *bundle.spec.columns())
     assembled = VectorAssembler(inputCols=bundle.spec.names, outputCol="features",
                                 handleInvalid="keep").transform(x)
     out = bundle.model.transform(assembled).select(
-        key, vector_to_array("probability")[1].alias("churn_probability"), *bundle.spec.names)
-    return out.select(key, "churn_probability",
+        key, *keep, vector_to_array("probability")[1].alias("churn_probability"), *bundle.spec.names)
+    return out.select(key, *keep, "churn_probability",
                       (F.col("churn_probability") > threshold).alias("will_churn"),
                       F.greatest(F.col("churn_probability"), 1 - F.col("churn_probability")).alias("confidence"),
                       *bundle.spec.names)
@@ -250,16 +251,28 @@ def score_customers(spark: SparkSession, source_dir: str, threshold: float = 0.5
         "customer_id", "churn_probability", "will_churn", "confidence")
 
 
+def factor_rows(spark: SparkSession, bundle: mdl.Bundle, x: DataFrame, key: str,
+                top: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-row top attributions as one array column, for batch or stream input."""
+    names = bundle.spec.names
+    if bundle.meta["model_class"] == "LogisticRegressionModel":
+        return attr.linear_top_factors(x, names, bundle.model.coefficients.toArray().tolist(),
+                                       bundle.meta["train_means"], top, key, keep)
+    leaves, _ = attr.tree_paths(spark, f"{bundle.path}/model",
+                                bundle.meta["model_class"] == "GBTClassificationModel")
+    return attr.tree_top_factors(x, names, leaves, top, key, keep)
+
+
 def explain_frame(spark: SparkSession, bundle: mdl.Bundle, rows: DataFrame, key: str,
-                  top: int = 10) -> DataFrame:
-    scored = score_frame(bundle, rows, key)
-    long = attributions_for(spark, bundle, scored, key)
-    factors = attr.top_factors(long, top, key)
-    j = scored.select(key, "churn_probability", "will_churn", "confidence").join(factors, key, "left")
+                  top: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score, attribute and summarise each row in one pass (no join; stream-safe)."""
+    scored = score_frame(bundle, rows, key, keep=keep)
+    carried = (*keep, "churn_probability", "will_churn", "confidence")
+    factors = factor_rows(spark, bundle, scored, key, top, carried)
     p = F.col("churn_probability")
-    return j.select(key, "churn_probability", "will_churn", "confidence",
-                    attr.risk_level(p).alias("risk_level"), "top_factors",
-                    attr.summary_text(p, F.col("top_factors")).alias("summary"))
+    return factors.select(key, *keep, "churn_probability", "will_churn", "confidence",
+                          attr.risk_level(p).alias("risk_level"), "top_factors",
+                          attr.summary_text(p, F.col("top_factors")).alias("summary"))
 
 
 def explain_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
