@@ -111,7 +111,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -137,10 +136,10 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def export_csv(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Write each table whole as a folder of headed CSV files; return row counts.
 
-    Fields with separators, quotes, tabs or line breaks are quoted (quotes
+    Fields with separators, quotes or line breaks are quoted (quotes
     doubled), null is an empty field and an empty string a quoted empty
-    field, blanks are kept, so reading back with ``read_csv_table`` returns
-    the same rows.
+    field, blanks and tabs are kept, so reading back with
+    ``read_csv_table`` returns the same rows.
     """
     parts = []
     for name, df in tables.items():
@@ -150,10 +149,22 @@ def export_csv(tables: dict[str, DataFrame], target: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+EMPTY_MARK = "\u0001"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read an exported table back with its declared schema."""
+    """Read an exported table back with its declared schema.
+
+    An unquoted empty field is null and a quoted one the empty string: the
+    reader marks quoted empties with a control character that is mapped
+    back to "" in string columns.
+    """
     schema = SCHEMAS[name]
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name)
+        for f in schema.fields])
 
 
 def erase_customers(tables: dict[str, DataFrame], ids: DataFrame, target: str) -> DataFrame:
