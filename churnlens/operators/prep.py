@@ -144,12 +144,22 @@ class FeatureSpec:
     def names(self) -> list[str]:
         return self.numeric + [n for n, _, _ in one_hot_columns(self.vocab)]
 
+    @property
+    def internal(self) -> list[str]:
+        """Positional column names of the inputs.
+
+        Level names such as ``province_ON`` and ``province_on`` collide under
+        case-insensitive resolution, so frames carry the inputs as
+        ``_x0, _x1, ...`` and ``names`` labels them.
+        """
+        return [f"_x{i}" for i in range(len(self.names))]
+
     def columns(self) -> list[Column]:
-        """Expressions for every model input, missing numbers as 0."""
-        exprs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in self.numeric]
-        for name, col, level in one_hot_columns(self.vocab):
-            exprs.append(F.when(F.col(col) == F.lit(level), 1.0).otherwise(0.0).alias(name))
-        return exprs
+        """Expressions for every model input (missing numbers 0), named by ``internal``."""
+        exprs = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in self.numeric]
+        for _, col, level in one_hot_columns(self.vocab):
+            exprs.append(F.when(F.col(col) == F.lit(level), 1.0).otherwise(0.0))
+        return [e.alias(n) for e, n in zip(exprs, self.internal)]
 
     def to_json(self) -> dict:
         return {"numeric": self.numeric, "vocab": self.vocab}

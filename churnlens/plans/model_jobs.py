@@ -222,25 +222,25 @@ def score_frame(bundle: mdl.Bundle, rows: DataFrame, key: str = "customer_id",
                 threshold: float = 0.5, keep: tuple[str, ...] = ()) -> DataFrame:
     """Churn probability, decision and confidence, with the aligned inputs kept."""
     x = rows.select(key, *keep, *bundle.spec.columns())
-    assembled = VectorAssembler(inputCols=bundle.spec.names, outputCol="features",
+    assembled = VectorAssembler(inputCols=bundle.spec.internal, outputCol="features",
                                 handleInvalid="keep").transform(x)
     out = bundle.model.transform(assembled).select(
-        key, *keep, vector_to_array("probability")[1].alias("churn_probability"), *bundle.spec.names)
+        key, *keep, vector_to_array("probability")[1].alias("churn_probability"), *bundle.spec.internal)
     return out.select(key, *keep, "churn_probability",
                       (F.col("churn_probability") > threshold).alias("will_churn"),
                       F.greatest(F.col("churn_probability"), 1 - F.col("churn_probability")).alias("confidence"),
-                      *bundle.spec.names)
+                      *bundle.spec.internal)
 
 
 def attributions_for(spark: SparkSession, bundle: mdl.Bundle, x: DataFrame, key: str) -> DataFrame:
     """Long attributions for aligned inputs, by the bundle's model family."""
-    names = bundle.spec.names
+    cols, names = bundle.spec.internal, bundle.spec.names
     cls = bundle.meta["model_class"]
     if cls == "LogisticRegressionModel":
-        return attr.linear_attributions(x, names, bundle.model.coefficients.toArray().tolist(),
+        return attr.linear_attributions(x, cols, names, bundle.model.coefficients.toArray().tolist(),
                                         float(bundle.model.intercept), bundle.meta["train_means"], key)
     leaves, base = attr.tree_paths(spark, f"{bundle.path}/model", cls == "GBTClassificationModel")
-    return attr.tree_attributions(x, names, leaves, base, key)
+    return attr.tree_attributions(x, cols, names, leaves, base, key)
 
 
 def score_customers(spark: SparkSession, source_dir: str, threshold: float = 0.5,
@@ -254,13 +254,13 @@ def score_customers(spark: SparkSession, source_dir: str, threshold: float = 0.5
 def factor_rows(spark: SparkSession, bundle: mdl.Bundle, x: DataFrame, key: str,
                 top: int = 10, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-row top attributions as one array column, for batch or stream input."""
-    names = bundle.spec.names
+    cols, names = bundle.spec.internal, bundle.spec.names
     if bundle.meta["model_class"] == "LogisticRegressionModel":
-        return attr.linear_top_factors(x, names, bundle.model.coefficients.toArray().tolist(),
+        return attr.linear_top_factors(x, cols, names, bundle.model.coefficients.toArray().tolist(),
                                        bundle.meta["train_means"], top, key, keep)
     leaves, _ = attr.tree_paths(spark, f"{bundle.path}/model",
                                 bundle.meta["model_class"] == "GBTClassificationModel")
-    return attr.tree_top_factors(x, names, leaves, top, key, keep)
+    return attr.tree_top_factors(x, cols, names, leaves, top, key, keep)
 
 
 def explain_frame(spark: SparkSession, bundle: mdl.Bundle, rows: DataFrame, key: str,

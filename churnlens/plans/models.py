@@ -138,7 +138,7 @@ def prepare_coded(profile: DataFrame, numeric: list[str], categorical: list[str]
 def _assemble(split: DataFrame, spec: FeatureSpec) -> DataFrame:
     cols = spec.columns()
     base = split.select("customer_id", F.col("is_churned").cast("double").alias("label"), "split", *cols)
-    assembled = VectorAssembler(inputCols=spec.names, outputCol="features",
+    assembled = VectorAssembler(inputCols=spec.internal, outputCol="features",
                                 handleInvalid="keep").transform(base)
     assembled = assembled.select("customer_id", "label", "split", "features")
     train = stratified_folds(assembled.filter(F.col("split") == "train").withColumn(
