@@ -22,25 +22,36 @@ def dataset_summary(customers_raw: DataFrame, transactions_raw: DataFrame,
                     customers: DataFrame) -> DataFrame:
     """One row: distinct entity counts, churners, churn rate, mean and max charges.
 
-    Each count is its own global aggregate (one row each), joined on a
-    constant key, so nothing but single-row results meets.
+    Each table contributes a one-row aggregate with its own columns set and
+    the others null; one aggregate over their union folds them into a row.
     """
-    key = F.lit(1).alias("_k")
-    c = customers_raw.agg(F.count_distinct("customer_id").alias("customers")).select(key, "*")
-    t = transactions_raw.agg(F.count_distinct("transaction_id").alias("transactions")).select(key, "*")
-    s = tickets_raw.agg(F.count_distinct("ticket_id").alias("tickets")).select(key, "*")
-    lab = labels_raw.agg(
-        F.count_distinct("customer_id").alias("labels"),
-        F.count_distinct(F.when(F.col("is_churned"), F.col("customer_id"))).alias("churned")
-    ).select(key, "*")
-    money = customers.agg(
-        F.try_divide(F.sum("monthly_charges").cast("double"),
-                     F.count("monthly_charges").cast("double")).alias("avg_monthly_charges"),
-        F.max("total_charges").alias("max_total_charges")).select(key, "*")
-    j = c.join(t, "_k").join(s, "_k").join(lab, "_k").join(money, "_k")
-    return j.select("customers", "transactions", "tickets", "labels", "churned",
-                    ratio(F.col("churned"), F.col("labels")).alias("churn_rate"),
-                    "avg_monthly_charges", "max_total_charges")
+    cols = {"customers": "bigint", "transactions": "bigint", "tickets": "bigint",
+            "labels": "bigint", "churned": "bigint", "_charge_sum": "decimal(20,2)",
+            "_charge_n": "bigint", "max_total_charges": "decimal(10,2)"}
+
+    def part(df: DataFrame, **aggs) -> DataFrame:
+        row = df.agg(*[expr.alias(name) for name, expr in aggs.items()])
+        return row.select(*[(F.col(c) if c in aggs else F.lit(None)).cast(t).alias(c)
+                            for c, t in cols.items()])
+
+    parts = [
+        part(customers_raw, customers=F.count_distinct("customer_id")),
+        part(transactions_raw, transactions=F.count_distinct("transaction_id")),
+        part(tickets_raw, tickets=F.count_distinct("ticket_id")),
+        part(labels_raw, labels=F.count_distinct("customer_id"),
+             churned=F.count_distinct(F.when(F.col("is_churned"), F.col("customer_id")))),
+        part(customers, _charge_sum=F.sum("monthly_charges"), _charge_n=F.count("monthly_charges"),
+             max_total_charges=F.max("total_charges")),
+    ]
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    row = allp.agg(*[F.max(c).alias(c) for c in cols])
+    return row.select("customers", "transactions", "tickets", "labels", "churned",
+                      ratio(F.col("churned"), F.col("labels")).alias("churn_rate"),
+                      F.try_divide(F.col("_charge_sum").cast("double"),
+                                   F.col("_charge_n").cast("double")).alias("avg_monthly_charges"),
+                      "max_total_charges")
 
 
 SEGMENT_COLUMNS = ["customer_id", "recency_score", "frequency_score", "monetary_score",

@@ -48,9 +48,12 @@ def tagged_counts(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, key: str, version: str | None) -> DataFrame:
-    """One row per key: identical repeats collapse, the latest version wins (null earliest)."""
+    """One row per key: identical repeats collapse, the latest version wins (null earliest).
+
+    Without a version column, rows equal in the key are whole-row copies.
+    """
     if version is None:
-        return df.dropDuplicates([key])
+        return df.distinct()
     w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
     return df.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
 

@@ -35,17 +35,40 @@ def latest_version(df: DataFrame, key: str | list[str], version: str = "updated_
 
 
 def distinct_by(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key where repeats are whole-row copies (map-side combined)."""
+    """One row per key for tables whose rows equal in the key are whole-row copies.
+
+    A hash ``distinct`` over the row is then the same as keeping one row per
+    key, and it plans as a map-side combined hash aggregate instead of the
+    sort that ``dropDuplicates(key)`` needs for string columns.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in the frame")
+    return df.distinct()
 
 
 def customers_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_version(read_table(spark, source_dir, "customers"), "customer_id")
 
 
-def transactions_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_by(read_table(spark, source_dir, "account_transactions"), "transaction_id")
+# The transaction columns every feature, report and model reads.
+TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "transaction_date", "transaction_type",
+                       "amount", "payment_method", "status"]
+
+
+def transactions_distinct(spark: SparkSession, source_dir: str,
+                          columns: list[str] = TRANSACTION_COLUMNS) -> DataFrame:
+    """One row per transaction_id over the given columns.
+
+    Repeated transactions are whole-row copies, so a hash ``distinct`` over
+    a projection that includes the key keeps exactly one row per id, reads
+    only those columns (not the long descriptions) and avoids the sort that
+    ``dropDuplicates`` on a key plans for string columns.
+    """
+    if "transaction_id" not in columns:
+        raise ValueError("the projection must keep transaction_id")
+    return read_table(spark, source_dir, "account_transactions").select(*columns).distinct()
 
 
 def tickets_latest(spark: SparkSession, source_dir: str) -> DataFrame:
