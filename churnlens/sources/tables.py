@@ -75,8 +75,14 @@ def tickets_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_version(read_table(spark, source_dir, "support_tickets"), "ticket_id")
 
 
-def labels_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_by(read_table(spark, source_dir, "churn_labels"), "customer_id")
+# The label columns the features and reports read.
+LABEL_COLUMNS = ["customer_id", "is_churned", "churn_reason"]
+
+
+def labels_distinct(spark: SparkSession, source_dir: str,
+                    columns: list[str] = LABEL_COLUMNS) -> DataFrame:
+    """One label row per customer_id (repeats are whole-row copies) over the given columns."""
+    return distinct_by(read_table(spark, source_dir, "churn_labels").select(*columns), "customer_id")
 
 
 def requests_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
