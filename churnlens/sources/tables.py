@@ -12,9 +12,60 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+def read_table(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table with its declared schema, from Parquet or from headed CSV.
+
+    A CSV table may lack columns (older exports omit the audit times); it is
+    read as text and conformed, so absent columns take their defaults.
+    """
+    if fmt == "parquet":
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    if fmt == "csv":
+        raw = (spark.read.option("header", "true").option("multiLine", "true")
+               .option("escape", '"').csv(f"{source_dir.rstrip('/')}/{name}.csv"))
+        return conform(raw, name)
+    raise ValueError(f"unknown format {fmt}")
+
+
+# Values the store gives a column a source leaves out.
+DEFAULTS = {
+    "monthly_charges": 0, "total_charges": 0, "processing_fee": 0, "contract_length": 12,
+    "account_status": "Active", "currency": "CAD", "paperless_billing": False, "auto_pay": False,
+    "is_recurring": False, "escalated": False, "win_back_eligible": True,
+}
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast to the declared types; an absent column gets its default.
+
+    Unparseable values become null (``try_cast``), so a bad field is caught
+    by the constraint checks instead of failing the read. Audit times
+    default to the load time; other absent columns are null.
+    """
+    present = set(df.columns)
+    cols = []
+    for f in SCHEMAS[name].fields:
+        if f.name in present:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        elif f.name in ("created_at", "updated_at"):
+            cols.append(F.localtimestamp().cast(f.dataType).alias(f.name))
+        else:
+            default = DEFAULTS.get(f.name)
+            cols.append((F.lit(default) if default is not None else F.lit(None))
+                        .cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def register_views(spark: SparkSession, source_dir: str, names: list[str] | None = None) -> None:
+    """Register every table as a temporary view under its own name."""
+    for name in names or list(SCHEMAS):
+        read_table(spark, source_dir, name).createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, source_dir: str, query: str, args: dict | None = None) -> DataFrame:
+    """Parameterised SQL over the tables, e.g. ``WHERE customer_id = :id``."""
+    register_views(spark, source_dir)
+    return spark.sql(query, args=args or {})
 
 
 def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:

@@ -87,3 +87,33 @@ def test_stream_restart_loses_and_repeats_nothing(spark, odd):
         assert out[name]["rows_read"] == full.count()
         assert out[name]["rows_written"] == distinct
         assert out[name]["rows_written"] + out[name]["duplicates_dropped"] == out[name]["rows_read"]
+
+
+def test_csv_tables_are_conformed_with_defaults(spark, odd):
+    """A CSV export without audit times or fees reads back typed, with defaults."""
+    from churnlens.sources.tables import read_table as read
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    raw = read(spark, odd, "account_transactions").drop("created_at", "processing_fee", "currency")
+    raw.coalesce(1).write.option("header", "true").option("escape", '"').csv(f"{folder}/account_transactions.csv")
+    back = read(spark, folder, "account_transactions", fmt="csv")
+    declared = read(spark, odd, "account_transactions").schema
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in declared]
+    assert back.count() == raw.count()
+    row = back.select("processing_fee", "currency").distinct().collect()
+    assert [(float(r[0]), r[1]) for r in row] == [(0.0, "CAD")]
+
+
+def test_parameterised_sql_over_views(spark, odd):
+    from churnlens.sources.tables import run_sql
+
+    n = run_sql(spark, odd, "SELECT count(*) AS n FROM account_transactions WHERE status = :s",
+                {"s": "Failed"}).first()["n"]
+    assert n == read_table(spark, odd, "account_transactions").filter(F.col("status") == "Failed").count()
+
+
+def test_event_log_from_json_lines(spark, odd):
+    folder = tempfile.mkdtemp(prefix="json-")
+    read_table(spark, odd, "request_log").write.json(f"{folder}/requests")
+    back = streams.read_event_log(spark, f"{folder}/requests", "request_log")
+    assert back.count() == read_table(spark, odd, "request_log").count()
