@@ -162,7 +162,7 @@ def train_churn_model_sql(spark: SparkSession, source_dir: str) -> DataFrame:
                                  "cv_auc_mean double, cv_auc_std double, is_best boolean")
 
 
-def train_churn_model_tuned(spark: SparkSession, source_dir: str, parallelism: int = 8) -> DataFrame:
+def train_churn_model_tuned(spark: SparkSession, source_dir: str, parallelism: int = 16) -> DataFrame:
     """Five baselines on the core profile; the best is grid-searched on 5-fold AUC and refitted."""
     profile = feature_jobs.features_core(spark, source_dir)
     prepared = mdl.prepare_onehot(profile, CORE_NUMERIC, CATEGORICAL)

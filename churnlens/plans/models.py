@@ -57,10 +57,13 @@ class Candidate:
                                           minInstancesPerNode=p.get("minInstancesPerNode", 1),
                                           featureSubsetStrategy="sqrt", bootstrap=True, seed=SEED)
         if self.family == "boosted":
+            # A reliable checkpoint every 50 rounds bounds the lineage without
+            # paying a write every 10 rounds.
             return GBTClassifier(maxIter=p.get("maxIter", 100), stepSize=p.get("stepSize", 0.1),
                                  maxDepth=p.get("maxDepth", 3),
                                  subsamplingRate=p.get("subsamplingRate", 1.0),
-                                 minInstancesPerNode=p.get("minInstancesPerNode", 1), seed=SEED)
+                                 minInstancesPerNode=p.get("minInstancesPerNode", 1), seed=SEED,
+                                 checkpointInterval=50)
         raise ValueError(self.family)
 
 
@@ -171,7 +174,7 @@ def evaluate(model, rows: DataFrame) -> dict:
 
 
 def cross_validate(candidate: Candidate, rows: DataFrame, k: int = 5,
-                   parallelism: int = 4) -> list[dict]:
+                   parallelism: int = 5) -> list[dict]:
     """Per fold: rows, positives and AUC of the candidate fitted on the other folds."""
     train = rows.filter(F.col("split") == "train")
 
