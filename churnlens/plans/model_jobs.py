@@ -34,32 +34,22 @@ def _visual_prepared(spark: SparkSession, source_dir: str) -> mdl.Prepared:
     return mdl.prepare_onehot(profile, VISUAL_NUMERIC, CATEGORICAL)
 
 
-def _metrics_row(name: str, model, prepared: mdl.Prepared, cv: bool = True) -> dict:
+def _metrics_row(name: str, model, prepared: mdl.Prepared, folds: list[dict]) -> dict:
     test = prepared.rows.filter(F.col("split") == "test")
     m = mdl.evaluate(model, test)
-    row = {"model": name, "test_auc": m["auc"], "test_accuracy": m["accuracy"],
-           "test_precision": m["precision"], "test_recall": m["recall"], "test_f1": m["f1"]}
-    if cv:
-        mean, std = mdl.cv_summary(mdl.cross_validate(_candidate(name), prepared.rows))
-        row.update(cv_auc_mean=mean, cv_auc_std=std)
-    return row
-
-
-_BY_NAME = {c.name: c for c in VISUAL_CANDIDATES + [mdl.BOOSTED_DEEP, mdl.BOOSTED_LIGHT]}
-
-
-def _candidate(name: str) -> mdl.Candidate:
-    return _BY_NAME[name]
+    mean, std = mdl.cv_summary(folds)
+    return {"model": name, "test_auc": m["auc"], "test_accuracy": m["accuracy"],
+            "test_precision": m["precision"], "test_recall": m["recall"], "test_f1": m["f1"],
+            "cv_auc_mean": mean, "cv_auc_std": std}
 
 
 def train_churn_model_visual(spark: SparkSession, source_dir: str) -> DataFrame:
     """Four classifiers on the visual profile; the best test AUC is saved with its encoder."""
     prepared = _visual_prepared(spark, source_dir)
-    rows, fitted = [], {}
-    for cand in VISUAL_CANDIDATES:
-        model = mdl.fit(cand, prepared.rows)
-        fitted[cand.name] = model
-        rows.append(_metrics_row(cand.name, model, prepared))
+    results = mdl.fit_with_folds(VISUAL_CANDIDATES, prepared.rows)
+    fitted = {name: model for name, (model, _) in results.items()}
+    rows = [_metrics_row(c.name, results[c.name][0], prepared, results[c.name][1])
+            for c in VISUAL_CANDIDATES]
     best = sorted(rows, key=lambda r: (-(r["test_auc"] if r["test_auc"] is not None else -1.0),
                                        r["model"]))[0]["model"]
     path = mdl.save_bundle(spark, fitted[best], best, prepared, source_dir, "visual")
@@ -147,13 +137,14 @@ def train_churn_model_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     profile = feature_jobs.features_sql(spark, source_dir)
     prepared = mdl.prepare_coded(profile, SQL_NUMERIC, CATEGORICAL)
     cands = [mdl.LOGISTIC, mdl.FOREST_DEEP, mdl.GRADIENT_BOOSTING_3]
+    results = mdl.fit_with_folds(cands, prepared.rows)
     rows, fitted = [], {}
     for cand in cands:
-        model = mdl.fit(cand, prepared.rows)
+        model, folds = results[cand.name]
         fitted[cand.name] = model
         train_m = mdl.evaluate(model, prepared.rows.filter(F.col("split") == "train"))
         test_m = mdl.evaluate(model, prepared.rows.filter(F.col("split") == "test"))
-        mean, std = mdl.cv_summary(mdl.cross_validate(cand, prepared.rows))
+        mean, std = mdl.cv_summary(folds)
         rows.append([cand.name, train_m["accuracy"], test_m["accuracy"], mean, std])
     best = sorted(rows, key=lambda r: (-(r[3] if r[3] is not None else -1.0), r[0]))[0][0]
     mdl.save_bundle(spark, fitted[best], best, prepared, source_dir, "sql")
@@ -169,10 +160,11 @@ def train_churn_model_tuned(spark: SparkSession, source_dir: str, parallelism: i
     cands = [mdl.LOGISTIC, mdl.Candidate("random_forest", "forest", {"numTrees": 100, "maxDepth": 30}),
              mdl.GRADIENT_BOOSTING_3, mdl.BOOSTED_DEEP, mdl.BOOSTED_LIGHT]
     out, best_row = [], None
+    results = mdl.fit_with_folds(cands, prepared.rows)
     for cand in cands:
-        model = mdl.fit(cand, prepared.rows)
+        model, folds = results[cand.name]
         m = mdl.evaluate(model, prepared.rows.filter(F.col("split") == "test"))
-        mean, std = mdl.cv_summary(mdl.cross_validate(cand, prepared.rows))
+        mean, std = mdl.cv_summary(folds)
         row = (cand.name, "baseline", m["auc"], mean, std, json.dumps(cand.params, sort_keys=True))
         out.append(row)
         if best_row is None or (m["auc"] or -1) > (best_row[1][2] or -1):

@@ -192,6 +192,39 @@ def cross_validate(candidate: Candidate, rows: DataFrame, k: int = 5,
         return list(pool.map(one, range(k)))
 
 
+def fit_with_folds(candidates: list[Candidate], rows: DataFrame, k: int = 5,
+                   parallelism: int = 12) -> dict[str, tuple[object, list[dict]]]:
+    """Fit every candidate on all training rows and on each k-1 folds, concurrently.
+
+    Returns, per candidate name, the full model and its per-fold AUC rows.
+    """
+    train = rows.filter(F.col("split") == "train")
+    n_train = train.count()
+
+    def run(task):
+        cand, fold = task
+        if fold is None:
+            return cand.name, None, cand.estimator(n_train).fit(train)
+        fit_rows = train.filter(F.col("fold") != fold)
+        model = cand.estimator(fit_rows.count()).fit(fit_rows)
+        auc = ev.roc_auc(scored_frame(model, train.filter(F.col("fold") == fold))).first()
+        return cand.name, fold, {"fold": fold + 1, "rows": auc["positives"] + auc["negatives"],
+                                 "positives": auc["positives"], "auc": auc["auc"]}
+
+    tasks = [(c, f) for c in candidates for f in [None, *range(k)]]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, tasks))
+    out: dict[str, tuple[object, list[dict]]] = {}
+    for name, fold, value in results:
+        model, folds = out.get(name, (None, []))
+        if fold is None:
+            model = value
+        else:
+            folds = folds + [value]
+        out[name] = (model, sorted(folds, key=lambda f: f["fold"]))
+    return out
+
+
 def cv_summary(folds: list[dict]) -> tuple[float | None, float | None]:
     aucs = [f["auc"] for f in folds if f["auc"] is not None]
     if not aucs:

@@ -70,3 +70,20 @@ def test_summary_sentences(spark):
                       "Recommend immediate intervention.")
     assert out[3] == ("Customer has low churn risk (12.3% probability). Main retention factor: auto pay. "
                       "Customer appears stable.")
+
+
+def test_tree_explanations_rank_attributions(spark, sf0001):
+    prepared = model_jobs._visual_prepared(spark, sf0001)
+    model = mdl.fit(mdl.Candidate("gradient_boosting", "boosted", {"maxIter": 5, "maxDepth": 3}),
+                    prepared.rows)
+    path = mdl.save_bundle(spark, model, "gradient_boosting", prepared, sf0001, "test_boosted")
+    bundle = mdl.load_bundle(spark, path)
+    profile = model_jobs.feature_jobs.features_visual(spark, sf0001)
+    rows = model_jobs.explain_frame(spark, bundle, profile, "customer_id").collect()
+    assert len(rows) == profile.count()
+    for r in rows[:50]:
+        factors = r["top_factors"]
+        assert [f["importance_rank"] for f in factors] == list(range(1, len(factors) + 1))
+        mags = [abs(f["shap_value"]) for f in factors]
+        assert mags == sorted(mags, reverse=True)
+        assert r["summary"].startswith("Customer has ")
