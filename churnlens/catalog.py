@@ -90,6 +90,7 @@ JOBS: dict[str, Job] = {
     "model_drift_alert": monitor_jobs.model_drift_alert,
     "high_latency_alert": monitor_jobs.high_latency_alert,
     "model_alerts": monitor_jobs.model_alerts,
+    "score_drift": monitor_jobs.score_drift,
     "train_churn_model_visual": model_jobs.train_churn_model_visual,
     "train_churn_model_sql": model_jobs.train_churn_model_sql,
     "train_churn_model_tuned": model_jobs.train_churn_model_tuned,

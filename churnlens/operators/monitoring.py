@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import count_if, ratio
@@ -191,3 +191,36 @@ def late_event_audit(logs: dict[str, DataFrame], delay_seconds: int = 600) -> Da
         count_if(F.col("_lag") > delay_seconds).alias("late_rows"),
         F.coalesce(F.max("_lag"), F.lit(0.0)).cast("double").alias("max_lag_seconds"))
 
+
+
+def score_drift(predictions: DataFrame, bins: int = 10, floor: float = 1e-4) -> DataFrame:
+    """Probability distribution per model version and its drift from the first version.
+
+    Logged probabilities fall in ``bins`` equal-width bins over [0, 1] (1.0
+    in the last). ``share`` is a bin's part of its version's predictions;
+    ``psi`` is the population stability index of the version against the
+    lowest version string, sum((s - r) ln(s / r)) with shares floored at
+    ``floor``. Every table here has one row per (version, bin).
+    """
+    p = F.col("churn_probability")
+    b = F.least(F.floor(p * bins).cast("int") + 1, F.lit(bins))
+    counts = (predictions.filter(p.isNotNull())
+              .groupBy("model_version", b.alias("bin")).agg(F.count(F.lit(1)).alias("predictions")))
+    versions = predictions.select("model_version").distinct()
+    grid = versions.select("model_version", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    full = grid.join(counts, ["model_version", "bin"], "left").withColumn(
+        "predictions", F.coalesce("predictions", F.lit(0)).cast("bigint"))
+    per_version = Window.partitionBy("model_version")
+    shares = full.withColumn("share", ratio(F.col("predictions"), F.sum("predictions").over(per_version)))
+    ref_version = versions.agg(F.min("model_version").alias("_ref"))
+    ref = (shares.join(F.broadcast(ref_version), F.col("model_version") == F.col("_ref"))
+           .select("bin", F.col("share").alias("_ref_share")))
+    j = shares.join(F.broadcast(ref), "bin", "left")
+    s = F.greatest(F.coalesce("share", F.lit(0.0)), F.lit(floor))
+    r = F.greatest(F.coalesce("_ref_share", F.lit(0.0)), F.lit(floor))
+    j = j.withColumn("_term", (s - r) * F.log(s / r))
+    return j.select(
+        "model_version", F.col("bin").cast("int").alias("bin"),
+        ((F.col("bin") - 1) / F.lit(float(bins))).alias("bin_start"),
+        (F.col("bin") / F.lit(float(bins))).alias("bin_end"),
+        "predictions", "share", F.sum("_term").over(per_version).alias("psi"))

@@ -95,3 +95,8 @@ def high_latency_alert(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return alerts.model_alerts(predictions(spark, source_dir), feedback(spark, source_dir),
                                requests(spark, source_dir))
+
+
+def score_drift(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
+    """Logged probability distribution per model version, with its stability index."""
+    return mon.score_drift(predictions(spark, source_dir), bins)
