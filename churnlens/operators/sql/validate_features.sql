@@ -1,4 +1,4 @@
--- Failed fields of each distinct request under the full feature contract.
+-- Failed fields of each distinct request under the full feature rules.
 WITH r AS (SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
 e AS (SELECT request_id, customer_id, list_sort(list_distinct(list_filter([
     CASE WHEN customer_id IS NULL THEN 'customer_id' END,

@@ -1,4 +1,4 @@
--- Failed fields of each distinct request under the short batch contract.
+-- Failed fields of each distinct request under the short batch rules.
 WITH r AS (SELECT * FROM score_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
 c AS (SELECT customer_id, count(*) AS n FROM r WHERE customer_id IS NOT NULL GROUP BY customer_id),
 j AS (SELECT r.*, c.n FROM r LEFT JOIN c USING (customer_id)),
