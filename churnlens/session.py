@@ -51,6 +51,12 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set: name a folder every executor can reach")
 
 
+# Version of the output layout (bundles, stores, stream checkpoints). A job
+# whose plan or bundle format changes bumps it, so a restarted stream never
+# resumes from a checkpoint written by an incompatible plan.
+LAYOUT = "layout-2"
+
+
 def dataset_tag(source_dir: str) -> str:
     """Stable short name for a source folder, used to keep outputs apart."""
     norm = source_dir.rstrip("/")
@@ -62,7 +68,7 @@ def dataset_tag(source_dir: str) -> str:
 
 def new_run_dir(spark: SparkSession, kind: str, source_dir: str | None = None) -> str:
     """A fresh folder for one run's outputs; nothing is ever overwritten."""
-    parts = [shared_dir(spark), "churnlens", kind]
+    parts = [shared_dir(spark), "churnlens", LAYOUT, kind]
     if source_dir is not None:
         parts.append(dataset_tag(source_dir))
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -71,7 +77,7 @@ def new_run_dir(spark: SparkSession, kind: str, source_dir: str | None = None) -
 
 
 def kind_dir(spark: SparkSession, kind: str, source_dir: str | None = None) -> str:
-    parts = [shared_dir(spark), "churnlens", kind]
+    parts = [shared_dir(spark), "churnlens", LAYOUT, kind]
     if source_dir is not None:
         parts.append(dataset_tag(source_dir))
     return "/".join(parts)
