@@ -8,7 +8,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
