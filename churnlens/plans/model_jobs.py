@@ -174,16 +174,33 @@ def train_churn_model_tuned(spark: SparkSession, source_dir: str, parallelism: i
     # Every (grid point, fold) fit runs concurrently on the shared cluster.
     train = prepared.rows.filter(F.col("split") == "train")
 
+    # For boosting, only the longest round count of each grid group is fitted;
+    # the shorter counts are scored from the first trees of that fit.
+    groups: dict[str, list[dict]] = {}
+    for params in grid:
+        rest = {k: v for k, v in params.items() if k != "maxIter" or best.family != "boosted"}
+        groups.setdefault(json.dumps(rest, sort_keys=True), []).append(params)
+    fits = []
+    for members in groups.values():
+        longest = max(members, key=lambda p: p.get("maxIter", 0))
+        shorter = sorted({p["maxIter"] for p in members if p is not longest and "maxIter" in p
+                          and p["maxIter"] < longest.get("maxIter", 0)})
+        fits.append((longest, shorter))
+
     def fold_auc(args):
-        params, fold = args
+        (params, shorter), fold = args
         cand = mdl.Candidate(best.name, best.family, params)
         fit_rows = train.filter(F.col("fold") != fold)
+        hold = train.filter(F.col("fold") == fold)
         model = cand.estimator(fit_rows.count()).fit(fit_rows)
-        return json.dumps(params, sort_keys=True), fold, mdl.ev.auc_of(
-            mdl.scored_frame(model, train.filter(F.col("fold") == fold)))
+        out = [(json.dumps(params, sort_keys=True), fold, mdl.ev.auc_of(mdl.scored_frame(model, hold)))]
+        for rounds in shorter:
+            out.append((json.dumps({**params, "maxIter": rounds}, sort_keys=True), fold,
+                        mdl.ev.auc_of(mdl.prefix_scored(model, hold, rounds))))
+        return out
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(fold_auc, [(p, k) for p in grid for k in range(5)]))
+        results = [r for rs in pool.map(fold_auc, [(f, k) for f in fits for k in range(5)]) for r in rs]
     by_params: dict[str, list[float]] = {}
     for key, _, auc in results:
         if auc is not None:

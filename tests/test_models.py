@@ -87,3 +87,18 @@ def test_tree_explanations_rank_attributions(spark, sf0001):
         mags = [abs(f["shap_value"]) for f in factors]
         assert mags == sorted(mags, reverse=True)
         assert r["summary"].startswith("Customer has ")
+
+
+def test_boosted_prefix_scores_equal_a_shorter_fit(spark, sf0001):
+    prepared = model_jobs._visual_prepared(spark, sf0001)
+    rows = prepared.rows
+    hold = rows.filter(F.col("split") == "test")
+    params = {"maxDepth": 3, "stepSize": 0.2, "subsamplingRate": 0.8}
+    long_fit = mdl.fit(mdl.Candidate("b", "boosted", {**params, "maxIter": 12}), rows)
+    short_fit = mdl.fit(mdl.Candidate("b", "boosted", {**params, "maxIter": 6}), rows)
+    a = {r["customer_id"]: r["score"] for r in
+         mdl.scored_frame(short_fit, hold).collect()}
+    b = [r["score"] for r in mdl.prefix_scored(long_fit, hold.orderBy("customer_id"), 6).collect()]
+    assert [pytest.approx(a[c], abs=1e-12) for c in sorted(a)] == b
+    assert mdl.ev.auc_of(mdl.prefix_scored(long_fit, hold, 6)) == pytest.approx(
+        mdl.ev.auc_of(mdl.scored_frame(short_fit, hold)), abs=1e-12)
