@@ -80,8 +80,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     held_out = fold_bucket(F.col("doc_id")) == 0
-    labels = table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs, table(spark, source_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
 
 

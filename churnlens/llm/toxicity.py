@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.scratch import Scratch
+
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 4
 REST = 0
@@ -31,19 +33,21 @@ REST = 0
 SCORES = "{id} {type}, score double, predicted int, evidence array<bigint>"
 
 
-class Terms(dict):
-    """Word -> its entries in the vocabulary; remembers a bounded number of words."""
+class Terms:
+    """The vocabulary split into whole words and word beginnings."""
+
+    def __init__(self, vocabulary: dict[str, int]):
+        self.words = {t: i for t, i in vocabulary.items() if not t.endswith("*")}
+        self.stems = {t[:-1]: i for t, i in vocabulary.items() if t.endswith("*")}
 
-    def __init__(self, vocabulary: dict[str, int], most: int = 200_000):
-        super().__init__()
-        self.vocabulary, self.most = vocabulary, most
+    def telling(self, words: list[str]) -> list[str]:
+        """The words that have an entry."""
+        whole, stems = self.words, self.stems
+        return [w for w in words if w in whole or w[:STEM] in stems and len(w) > STEM]
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.most:
-            self.clear()
-        found = (self.vocabulary.get(t) for t in term_names(word))
-        self[word] = out = tuple(i for i in found if i is not None)
-        return out
+    def entries(self, word: str) -> list[int]:
+        found = self.words.get(word), self.stems.get(word[:STEM]) if len(word) > STEM else None
+        return [i for i in found if i is not None]
 
 
 def term_names(word: str) -> tuple[str, ...]:
@@ -56,8 +60,8 @@ def words_of(text: str | None) -> list[str]:
 
 def vector(words: list[str], terms: Terms, idf: np.ndarray) -> tuple[tuple[int, ...], np.ndarray]:
     """Sorted entries and their weights, of length 1. A text without words has only the shared entry."""
-    found = [t for w in words if (t := terms[w])]
-    counts = Counter(i for t in found for i in t)
+    found = terms.telling(words)
+    counts = Counter(i for w in found for i in terms.entries(w))
     ids = (REST, *sorted(counts))
     tf = np.array([1 + len(words) - len(found), *(counts[i] for i in ids[1:])], float)
     weights = (1 + np.log(tf)) * idf[list(ids)]
@@ -161,32 +165,31 @@ def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarr
 
 
 def choose_terms(frame: DataFrame, totals: dict[int, int], most: int) -> list[tuple[str, int]]:
-    """Terms whose share of toxic examples stands out from that of clean ones, with their counts."""
+    """Terms that stand out in toxic examples (in 1 in 100 of them at least), with their counts."""
     toxic, clean = max(totals.get(1, 0), 1), max(totals.get(0, 0), 1)
-    both = F.col("toxic") + F.col("clean")
-    expected = both * (toxic / (toxic + clean))
-    gain = F.abs(F.col("toxic") - expected) / F.sqrt(expected)
-    kept = frame.where((both >= max(3, 5e-4 * (toxic + clean))) & (gain >= 4.5) & ((F.col("toxic") >= 3 * expected) | (F.col("toxic") <= expected / 3)))
+    expected = (F.col("toxic") + F.col("clean")) * (toxic / (toxic + clean))
+    gain = (F.col("toxic") - expected) / F.sqrt(expected)
+    kept = frame.where((F.col("toxic") >= max(3, 0.01 * toxic)) & (gain >= 4) & (F.col("toxic") >= 3 * expected))
     rows = kept.orderBy(gain.desc(), "term").limit(most).collect()
     return [(r.term, r.toxic + r.clean) for r in rows]
 
 
-def fit_toxicity(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                  max_examples: int = 20_000, max_terms: int = 2_000, k: int = 15,
                  max_judged: int = 5_000) -> ToxicityModel:
-    """Fit on labelled rows (label 0 or 1; others are left out).
+    """Fit on the documents that `labels` marks 0 or 1; other labels are left out.
 
-    `max_examples` bounds the labelled rows used: beyond it, rows are taken by a
-    hash of their text, about that many. Equal texts count once. `max_judged`
-    bounds the vectors that the calibration judges by their neighbours.
+    `max_examples` bounds the labels used: beyond it, they are taken by a hash of
+    their id, about that many. Equal texts count once. `max_judged` bounds the
+    vectors that the calibration judges by their neighbours.
     """
-    rows = (examples.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                            F.col(label_col).cast("int").alias("label"))
-            .where(F.col("label").isin(0, 1) & F.col("text").isNotNull())
-            .withColumn("h", F.xxhash64("text")))
-    total = rows.agg(F.count(F.lit(1))).first()[0]
-    share = min(1.0, max_examples / max(total, 1))
-    rows = rows.where(F.pmod(F.col("h"), F.lit(1_000_003)) < int(math.ceil(share * 1_000_003)))
+    known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+             .where(F.col("label").isin(0, 1) & F.col("id").isNotNull()))
+    share = min(1.0, max_examples / max(known.count(), 1))
+    known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < math.ceil(share * 1_000_003))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where(F.col("text").isNotNull())
+    rows = Scratch(docs.sparkSession, "toxicity").save(
+        texts.join(F.broadcast(known), "id").withColumn("h", F.xxhash64("text")), "examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
@@ -204,15 +207,19 @@ def fit_toxicity(examples: DataFrame, id_col: str = "doc_id", text_col: str = "t
             "clean": pa.array([size[0], *(counts[0][t] for t in names)], pa.int64()),
             "toxic": pa.array([size[1], *(counts[1][t] for t in names)], pa.int64())})
 
-    counted = (rows.mapInArrow(count, "term string, clean bigint, toxic bigint")
+    # Near-copies count once, too, or their chance words would look telling: they mostly agree in two minimum hashes.
+    words = F.split(F.lower("text"), r"\s+")
+    least = [F.array_min(F.transform(words, lambda w, seed=seed: F.xxhash64(w, F.lit(seed)))).alias(f"least{seed}") for seed in (0, 1)]
+    distinct = rows.select("*", *least).dropDuplicates(["least0", "least1"]).select("text", "label", "h")
+    counted = (distinct.mapInArrow(count, "term string, clean bigint, toxic bigint")
                .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist())
     sizes = counted.where(F.col("term").isNull()).first()
     n = {0: sizes.clean, 1: sizes.toxic} if sizes else {0: 0, 1: 0}
     chosen = choose_terms(counted.where(F.col("term").isNotNull()), n, max_terms)
     counted.unpersist()
     vocabulary = {term: i + 1 for i, (term, _) in enumerate(chosen)}
-    docs = sum(n.values())
-    idf = np.array([1.0, *(math.log((1 + docs) / (1 + df)) + 1 for _, df in chosen)])
+    size = sum(n.values())
+    idf = np.array([1.0, *(math.log((1 + size) / (1 + df)) + 1 for _, df in chosen)])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(vocabulary)
@@ -222,7 +229,7 @@ def fit_toxicity(examples: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 [batch["id"], batch["label"], batch["h"], pa.array([list(i) for i, _ in made], pa.list_(pa.int32())),
                  pa.array([w.tolist() for _, w in made], pa.list_(pa.float64()))], ["id", "label", "h", "ids", "weights"])
 
-    id_type = examples.schema[id_col].dataType.simpleString()
+    id_type = docs.schema[id_col].dataType.simpleString()
     table = rows.mapInArrow(vectors, f"id {id_type}, label int, h bigint, ids array<int>, weights array<double>").toArrow()
     groups: dict[tuple, list] = {}
     texts: set[int] = set()
