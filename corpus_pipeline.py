@@ -18,9 +18,7 @@ from churnlens.llm.scratch import Scratch
 
 def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that score below 0.5; the model learns from all that `labels` marks."""
-    labels = table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.drop_toxic(docs, model)
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, table(spark, source_dir, "labels")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
