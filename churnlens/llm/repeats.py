@@ -201,7 +201,7 @@ def strip(length: int, id_col: str) -> Callable:
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 20,
-                 group_bytes: int = 8 << 20) -> DataFrame:
+                 group_bytes: int = 2 << 20) -> DataFrame:
     """id, n_words, n_removed and kept (the words left, joined by one space) per row.
 
     A word goes if a run of `length` words over it also starts earlier: in a row
