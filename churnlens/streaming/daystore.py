@@ -1,0 +1,82 @@
+"""An append-only table kept by event day, written once per micro-batch.
+
+Every micro-batch writes one folder with a subfolder per day, then a marker that
+names the folder and its days. Only marked folders are read, so a batch that broke
+off leaves nothing behind, and one that is replayed after its marker is skipped.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from churnlens.session import list_children, path_exists
+
+MARKER = "batch bigint, folder string, days array<string>, rows_read bigint, duplicates bigint"
+
+
+def day_of(time: Column) -> Column:
+    return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit("unknown"))
+
+
+class DayStore:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def batches(self) -> list[Row]:
+        """The markers in order: one small row per micro-batch."""
+        markers = [f"{self.path}/{n}" for n in list_children(self.spark, self.path)
+                   if n.startswith("marker-") and path_exists(self.spark, f"{self.path}/{n}/_SUCCESS")]
+        if not markers:
+            return []
+        return sorted(self.spark.read.schema(MARKER).parquet(*markers).collect(), key=lambda r: r.batch)
+
+    def done(self, batch: int) -> bool:
+        return path_exists(self.spark, f"{self.path}/marker-{batch:012d}/_SUCCESS")
+
+    def read(self, schema: StructType, days: list[str] | None = None, newest: bool = False) -> DataFrame:
+        """Rows of the given days (all by default); with ``newest``, only what the last batch wrote for each day."""
+        folders: dict[str, list[str]] = {}
+        for row in self.batches():
+            for day in row.days:
+                if days is None or day in days:
+                    found = folders.setdefault(day, [])
+                    if newest:
+                        found.clear()
+                    found.append(f"{self.path}/{row.folder}/day={day}")
+        paths = [p for found in folders.values() for p in found]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def commit(self, batch: int, rows: DataFrame, day: Column, rows_read: int = 0, duplicates: int = 0) -> list[str]:
+        """Write a batch's rows and mark them; returns their days."""
+        folder = f"data-{batch:012d}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn("day", day).write.partitionBy("day").parquet(f"{self.path}/{folder}")
+        days = [n.removeprefix("day=") for n in list_children(self.spark, f"{self.path}/{folder}") if n.startswith("day=")]
+        marker = self.spark.createDataFrame([(batch, folder, days, rows_read, duplicates)], MARKER)
+        marker.coalesce(1).write.mode("ignore").parquet(f"{self.path}/marker-{batch:012d}")
+        return days
+
+
+def append_new(store: DayStore, batch: DataFrame, number: int, time: str, key: list[str] | None) -> None:
+    """Store the rows of a micro-batch that are new, however late they come.
+
+    A repeat equals an earlier row in its key, or in all columns if there is
+    none. Repeats are copies, so they share their event day, and only the days
+    that occur in the batch are looked at.
+    """
+    if store.done(number):
+        return
+    mark = F.sha2(F.to_json(F.struct(*(key or batch.columns))), 256)
+    marked = batch.withColumns({"_day": day_of(F.col(time)), "_mark": mark}).persist()
+    days = [r[0] for r in marked.select("_day").distinct().collect()]
+    known = store.read(batch.schema, days).select(day_of(F.col(time)).alias("_day"), mark.alias("_mark"))
+    once = marked.dropDuplicates(["_day", "_mark"])
+    seen = once.join(known, ["_day", "_mark"], "left_semi").count()
+    read = marked.count()
+    repeats = read - once.count()
+    new = once.join(known, ["_day", "_mark"], "left_anti")
+    store.commit(number, new.drop("_day", "_mark"), day_of(F.col(time)), read, repeats + seen)
+    marked.unpersist()

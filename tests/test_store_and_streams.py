@@ -89,6 +89,36 @@ def test_stream_restart_loses_and_repeats_nothing(spark, odd):
         assert out[name]["rows_written"] + out[name]["duplicates_dropped"] == out[name]["rows_read"]
 
 
+def test_streams_keep_rows_however_late(spark, odd):
+    """The newer half of every table arrives first, the older half after a restart."""
+    from churnlens.operators import monitoring as mon
+
+    src = tempfile.mkdtemp(prefix="late-")
+    times = {"prediction_log": "logged_at", "feedback_log": "logged_at", "request_log": "logged_at", "score_requests": "received_at"}
+    full = {name: read_table(spark, odd, name) for name in times}
+    for name in [n for n in os.listdir(odd) if n.removesuffix(".parquet") not in times]:
+        os.symlink(f"{odd}/{name}", f"{src}/{name}")
+    runs = [lambda f=f: f(spark, src).collect() for f in (
+        streams.ingest_service_logs, streams.ingest_feedback_stream, streams.score_request_stream,
+        streams.prediction_mix, streams.request_stats, streams.latency_quantiles_approx)]
+    for newer in (True, False):
+        for name, time in times.items():
+            middle = full[name].agg(F.percentile_approx(F.unix_timestamp(time), 0.5)).first()[0]
+            late = F.unix_timestamp(time) <= middle
+            full[name].filter(~late if newer else late).coalesce(1).write.mode("append").parquet(f"{src}/{name}.parquet")
+        out = [run() for run in runs]
+    counts, feedback, scored, mix, stats, latency = out
+    once = {n: d.dropDuplicates() if n == "feedback_log" else d.dropDuplicates(["request_id"]) for n, d in full.items()}
+    for row in counts:
+        assert row.rows_read == full[row.log_name].count()
+        assert row.rows_written == once[row.log_name].count() == row.rows_read - row.duplicates_dropped
+    assert len(feedback) == once["feedback_log"].count()
+    assert len({r.request_id for r in scored}) == len(scored) == once["score_requests"].count()
+    assert sorted(mix) == sorted(mon.prediction_mix(once["prediction_log"]).collect())
+    assert sorted(stats) == sorted(mon.request_stats(once["request_log"]).collect())
+    assert sum(r.requests for r in latency) == once["request_log"].count()
+
+
 def test_csv_tables_are_conformed_with_defaults(spark, odd):
     """A CSV export without audit times or fees reads back typed, with defaults."""
     from churnlens.sources.tables import read_table as read
