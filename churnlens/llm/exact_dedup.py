@@ -29,9 +29,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     head = F.xxhash64(F.substring("_text", 1, prefix_chars))
 
     lengths = sized.groupBy("_length").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_length")
-    heads = (sized.select("_length", head.alias("_head")).join(lengths, "_length", "left_semi")
-             .groupBy("_length", "_head").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-             .select("_length", "_head", F.lit(True).alias("_shared")))
+    # Counted per beginning before lengths meet, so that a very common text weighs one row per task.
+    heads = (sized.select("_length", head.alias("_head")).groupBy("_length", "_head").agg(F.count(F.lit(1)).alias("_n"))
+             .join(lengths, "_length", "left_semi").where("_n > 1").select("_length", "_head", F.lit(True).alias("_shared")))
     hashed = scratch.save(
         sized.withColumn("_head", head).join(heads, ["_length", "_head"], "left")
         .select("_id", F.when(F.col("_shared"), F.unhex(F.sha2("_text", 256))).alias("_full"),
