@@ -89,15 +89,18 @@ def test_stream_restart_loses_and_repeats_nothing(spark, odd):
         assert out[name]["rows_written"] + out[name]["duplicates_dropped"] == out[name]["rows_read"]
 
 
-def test_streams_keep_rows_however_late(spark, odd):
+def test_streams_keep_rows_however_late(spark, odd, monkeypatch):
     """The newer half of every table arrives first, the older half after a restart."""
     from churnlens.operators import monitoring as mon
+    from churnlens.plans import model_jobs
+
+    small = os.path.join(data_root(), "sf0.001")
+    bundle = model_jobs.ensure_bundle(spark, small, "visual_logistic")
+    monkeypatch.setattr(model_jobs, "ensure_bundle", lambda *_: bundle)
 
     src = tempfile.mkdtemp(prefix="late-")
     times = {"prediction_log": "logged_at", "feedback_log": "logged_at", "request_log": "logged_at", "score_requests": "received_at"}
     full = {name: read_table(spark, odd, name) for name in times}
-    for name in [n for n in os.listdir(odd) if n.removesuffix(".parquet") not in times]:
-        os.symlink(f"{odd}/{name}", f"{src}/{name}")
     runs = [lambda f=f: f(spark, src).collect() for f in (
         streams.ingest_service_logs, streams.ingest_feedback_stream, streams.score_request_stream,
         streams.prediction_mix, streams.request_stats, streams.latency_quantiles_approx)]
