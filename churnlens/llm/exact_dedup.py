@@ -38,7 +38,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 *[f"_x_{name}" for name in extra]), "hashed")
 
     shared = hashed.where(F.col("_full").isNotNull())
-    groups = shared.groupBy("_full").agg(F.max("_id").alias("_keep"), F.count(F.lit(1)).alias("_size"))
+    # Saved, so that both sides of the join are plain tables and Spark can split a very common text.
+    groups = scratch.save(shared.groupBy("_full").agg(F.max("_id").alias("_keep"), F.count(F.lit(1)).alias("_size")), "groups")
     alone = hashed.where(F.col("_full").isNull()).withColumns({"_keep": F.col("_id"), "_size": F.lit(1).cast("bigint")})
     return shared.join(groups, "_full").unionByName(alone).select(
         F.col("_id").alias(id_col), F.col("_keep").alias("keep_id"), F.col("_size").alias("group_size"),

@@ -193,7 +193,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = (distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "_first", F.coalesce("root", "fingerprint").alias("root")))
     first = placed.groupBy("root").agg(F.min("_first").alias("component_id"))
-    found = placed.join(first, "root").select("fingerprint", "component_id")
+    # Saved, so that both sides of the last join are plain tables and Spark can split a very common fingerprint.
+    found = scratch.save(placed.join(first, "root").select("fingerprint", "component_id"), "found")
     return rows.join(found, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
