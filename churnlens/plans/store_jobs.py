@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import DEFAULT_AS_OF
 from churnlens.operators.features import rfm_scores
-from churnlens.session import new_run_dir
+from churnlens.session import kind_dir, new_run_dir
 from churnlens.sources import store
 from churnlens.sources.schemas import ALL_TABLES, STORE_TABLES
 from churnlens.sources.tables import customers_latest, read_table, transactions_distinct
@@ -18,10 +18,20 @@ def describe_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the four source tables into a new store folder; counts per table."""
+    """Upsert the four source tables into a new store version and publish it; counts per table."""
     target = new_run_dir(spark, "store", source_dir)
     tables = {t: read_table(spark, source_dir, t) for t in STORE_TABLES}
-    return store.load_store(spark, tables, target)
+    counts = store.load_store(spark, tables, target)
+    store.publish(spark, kind_dir(spark, "store", source_dir), target)
+    return counts
+
+
+def published_store(spark: SparkSession, source_dir: str) -> str | None:
+    """The current version of the store loaded from a source folder.
+
+    Every job on the four store tables takes it in place of a source folder.
+    """
+    return store.current_store(spark, kind_dir(spark, "store", source_dir))
 
 
 def export_tables_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,10 +47,12 @@ def closed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delete_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Erase the closed accounts and every row that refers to them."""
-    target = new_run_dir(spark, "erased", source_dir)
+    """Erase the closed accounts and every row that refers to them, and publish what is left."""
+    target = new_run_dir(spark, "store", source_dir)
     tables = {t: read_table(spark, source_dir, t) for t in STORE_TABLES}
-    return store.erase_customers(tables, closed_customers(spark, source_dir), target)
+    counts = store.erase_customers(tables, closed_customers(spark, source_dir), target)
+    store.publish(spark, kind_dir(spark, "store", source_dir), target)
+    return counts
 
 
 def lookup_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -2,18 +2,23 @@
 
 Writes go to a fresh folder under the shared directory for every run
 (``churnlens.session.new_run_dir``); nothing existing is overwritten or
-removed.
+removed. A version becomes the current one once its stored counts are
+verified: ``publish`` records it and ``current_store`` names it. Its folder
+is laid out like a source folder, so every job can read it.
 """
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
+from churnlens.session import list_children, path_exists
 from churnlens.sources.schemas import KEYS, NOT_NULL, SCHEMAS, STORE_TABLES
+from churnlens.sources.tables import table_path
 
 VERSION_COLUMN = {"customers": "updated_at", "account_transactions": None,
                   "support_tickets": "updated_at", "churn_labels": "updated_at"}
@@ -39,14 +44,6 @@ def describe(tables: dict[str, DataFrame]) -> DataFrame:
         "has_nulls", F.col("row_count").cast("bigint").alias("row_count"))
 
 
-def tagged_counts(frames: dict[str, DataFrame]) -> DataFrame:
-    """Row counts of several frames as one row, from one aggregate over their union."""
-    tagged = reduce(DataFrame.unionByName,
-                    [df.select(F.lit(name).alias("_tag")) for name, df in frames.items()])
-    return tagged.agg(*[F.count(F.when(F.col("_tag") == name, F.lit(1))).alias(name)
-                        for name in frames])
-
-
 def latest_per_key(df: DataFrame, key: str, version: str | None) -> DataFrame:
     """One row per key: identical repeats collapse, the latest version wins (null earliest).
 
@@ -79,12 +76,40 @@ def store_ready(table: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write the rows and check that as many are stored as were handed over."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    stored = df.sparkSession.read.parquet(path).count()
+    verify_count(path, seen.get["rows"], stored)
+    return stored
+
+
+def verify_count(path: str, handed_over: int, stored: int) -> None:
+    if stored != handed_over:
+        raise RuntimeError(f"{path} holds {stored} rows instead of {handed_over}")
+
+
+def publish(spark: SparkSession, versions: str, target: str) -> None:
+    """Record ``target`` as the current version among ``versions``."""
+    record = spark.createDataFrame([(target,)], "value string").coalesce(1)
+    record.write.text(f"{versions}/published-{time.time_ns():020d}")
+
+
+def current_store(spark: SparkSession, versions: str) -> str | None:
+    """Folder of the version published last; None before the first."""
+    records = [n for n in list_children(spark, versions)
+               if n.startswith("published-") and path_exists(spark, f"{versions}/{n}/_SUCCESS")]
+    return spark.read.text(f"{versions}/{records[-1]}").first()["value"] if records else None
+
+
 def load_store(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Upsert the latest version of each key into ``target``, parents first.
 
     A winning row that breaks a NOT NULL rule, or whose customer was not
     loaded, goes to ``target/quarantine/<table>`` with the rule it failed.
-    The stored counts are read back and must equal the loaded counts.
+    Rows are counted as they are handed to the writer and again in the
+    stored table; a difference fails the load.
     """
     loaded_customers: DataFrame | None = None
     results = []
@@ -98,15 +123,13 @@ def load_store(spark: SparkSession, tables: dict[str, DataFrame], target: str) -
                            .select(*[c for c in raw.columns]))
         bad = checked.filter(F.col("_rule").isNotNull()).select(
             *[c for c in raw.columns], F.col("_rule").alias("failed_rule"))
-        good.write.parquet(f"{target}/{table}")
-        bad.write.parquet(f"{target}/quarantine/{table}")
-        stored = spark.read.parquet(f"{target}/{table}")
+        loaded = write_counted(good, table_path(target, table))
+        rejected = write_counted(bad, f"{target}/quarantine/{table}")
         if table == "customers":
-            loaded_customers = stored.select("customer_id")
-        rejected = spark.read.parquet(f"{target}/quarantine/{table}")
-        counts = tagged_counts({"rows_read": raw, "rows_loaded": stored, "rows_rejected": rejected})
-        results.append(counts.select(F.lit(table).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, results)
+            loaded_customers = spark.read.parquet(table_path(target, table)).select("customer_id")
+        results.append((table, raw.count(), loaded, rejected))
+    return spark.createDataFrame(
+        results, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 
 
 CSV_OPTIONS = {
@@ -125,28 +148,44 @@ CSV_OPTIONS = {
 }
 
 
-def _csv_ready(df: DataFrame) -> DataFrame:
-    """Decimals written with exactly their declared places; other columns as they are."""
-    cols = []
+def _csv_lines(df: DataFrame) -> DataFrame:
+    """Each row as one CSV record, the first of every partition below a header line.
+
+    Spark's CSV writer leaves a field unquoted whose only special character is a tab.
+    """
+    fields = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, DecimalType):
-            cols.append(F.col(f.name).cast("string").alias(f.name))
+        c = F.col(f.name)
+        if isinstance(f.dataType, StringType):
+            quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+            text = F.when((c == "") | c.rlike('[,"\\t\\r\\n]'), quoted).otherwise(c)
+        elif isinstance(f.dataType, TimestampType):
+            text = F.date_format(c, CSV_OPTIONS["timestampFormat"])
+        elif isinstance(f.dataType, TimestampNTZType):
+            text = F.date_format(c, CSV_OPTIONS["timestampNTZFormat"])
         else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+            text = c.cast("string")
+        fields.append(F.coalesce(text, F.lit("")))
+    # The lower 33 bits of the id count the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.when(first, F.lit(",".join(df.columns) + "\n")).otherwise(F.lit(""))
+    return df.select(F.concat(header, F.concat_ws(",", *fields)).alias("value"))
 
 
 def export_csv(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Write each table whole as a folder of headed CSV files; return row counts.
 
-    Fields with separators, quotes or line breaks are quoted (quotes
+    Fields with commas, quotes, tabs or line breaks are quoted (quotes
     doubled), null is an empty field and an empty string a quoted empty
     field, blanks and tabs are kept, so reading back with
     ``read_csv_table`` returns the same rows.
     """
     parts = []
     for name, df in tables.items():
-        _csv_ready(df).write.options(**CSV_OPTIONS).option("quoteAll", "false").csv(f"{target}/{name}")
+        if df.isEmpty():
+            df.write.options(**CSV_OPTIONS).csv(f"{target}/{name}")  # the header alone
+        else:
+            _csv_lines(df).write.option("lineSep", "\n").text(f"{target}/{name}")
         parts.append(df.agg(F.count(F.lit(1)).alias("rows_written"))
                        .select(F.lit(name).alias("table_name"), "rows_written"))
     return reduce(DataFrame.unionByName, parts)
@@ -181,11 +220,9 @@ def erase_customers(tables: dict[str, DataFrame], ids: DataFrame, target: str) -
     for table in STORE_TABLES:
         df = tables[table]
         kept = df.join(ids, "customer_id", "left_anti").select(*df.columns)
-        kept.write.parquet(f"{target}/{table}")
-        after = df.sparkSession.read.parquet(f"{target}/{table}")
-        counts = tagged_counts({"rows_before": df, "rows_after": after})
-        parts.append(counts.select(F.lit(table).alias("table_name"), "rows_before",
-                                   (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
-                                   "rows_after"))
-    return reduce(DataFrame.unionByName, parts)
+        after = write_counted(kept, table_path(target, table))
+        before = df.count()
+        parts.append((table, before, before - after, after))
+    return ids.sparkSession.createDataFrame(
+        parts, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.plans import feature_jobs, store_jobs
 from churnlens.sources import store
-from churnlens.sources.schemas import ALL_TABLES, STORE_TABLES
+from churnlens.sources.schemas import ALL_TABLES, SCHEMAS, STORE_TABLES
 from churnlens.sources.tables import read_table
 from churnlens.streaming import jobs as streams
 from conftest import data_root
@@ -42,13 +44,55 @@ def test_load_keeps_one_row_per_key(spark, odd):
     for name, key in keys.items():
         distinct = tables[name].select(key).distinct().count()
         assert out[name]["rows_loaded"] + out[name]["rows_rejected"] == distinct
-        stored = spark.read.parquet(f"{target}/{name}")
+        stored = spark.read.parquet(f"{target}/{name}.parquet")
         assert stored.count() == stored.select(key).distinct().count()
-    children = spark.read.parquet(f"{target}/account_transactions")
-    parents = spark.read.parquet(f"{target}/customers")
+    children = spark.read.parquet(f"{target}/account_transactions.parquet")
+    parents = spark.read.parquet(f"{target}/customers.parquet")
     assert children.join(parents, "customer_id", "left_anti").count() == 0
 
 
+def test_csv_quotes_every_field_with_a_special_character(spark):
+    target = tempfile.mkdtemp(prefix="export-") + "/out"
+    values = ["plain", "a\tb", "a,b", 'a"b', "a\nb", "", " x ", None]
+    df = spark.createDataFrame([(v, 1) for v in values], "text string, n int").coalesce(1)
+    store.export_csv({"t": df}, target).collect()
+    written = "".join(open(f"{target}/t/{f}", newline="").read() for f in os.listdir(f"{target}/t") if f.startswith("part"))
+    assert written == 'text,n\nplain,1\n"a\tb",1\n"a,b",1\n"a""b",1\n"a\nb",1\n"",1\n x ,1\n,1\n'
+
+
+def test_published_store_holds_no_erased_customer(spark, odd):
+    store_jobs.load_source_tables(spark, odd).collect()
+    loaded = store_jobs.published_store(spark, odd)
+    gone = store_jobs.closed_customers(spark, odd).collect()
+    assert gone and feature_jobs.features_core(spark, loaded).count() > 0
+    counts = {r["table_name"]: r for r in store_jobs.delete_customers(spark, odd).collect()}
+    current = store_jobs.published_store(spark, odd)
+    assert current != loaded
+    ids = spark.createDataFrame(gone)
+    for name in STORE_TABLES:
+        left = read_table(spark, current, name)
+        assert left.count() == counts[name]["rows_after"]
+        assert left.join(ids, "customer_id", "left_semi").count() == 0
+
+
+def test_a_damaged_write_is_reported():
+    with pytest.raises(RuntimeError, match="holds 9 rows instead of 10"):
+        store.verify_count("t", 10, 9)
+
+
+def test_mixed_event_log_is_split_by_record_type(spark):
+    # Made-up records of three kinds that share their id fields.
+    common = {"logged_at": "2024-01-01T00:00:00Z", "request_id": "r", "customer_id": "c"}
+    kinds = [{"event_type": "prediction_request"}, {"event_type": "feedback_received"},
+             {"metric_type": "request_timing"}, {"event_type": "suspicious_activity"}]
+    path = tempfile.mkdtemp(prefix="log-") + "/service.jsonl"
+    with open(path, "w") as log:
+        log.writelines(json.dumps({**common, **kind}) + "\n" for kind in kinds)
+    for name in ("prediction_log", "feedback_log", "request_log"):
+        rows = streams.read_event_log(spark, path, name)
+        assert rows.count() == 1 and rows.columns == SCHEMAS[name].names
+
+
 def _split_into_files(spark, df, folder, parts):
     """Write a table as several files in arrival (ingested_at) order, as a log grows."""
     edges = df.select(F.percentile(F.unix_micros("ingested_at"), [i / parts for i in range(1, parts)])
