@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
@@ -78,10 +78,12 @@ def store_ready(table: str, df: DataFrame) -> DataFrame:
 
 def write_counted(df: DataFrame, path: str) -> int:
     """Write the rows and check that as many are stored as were handed over."""
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    # A count of its own reads few columns. An Observation would spare it, but a session
+    # that has used one can't run Spark ML models any more.
+    expected = df.count()
+    df.write.parquet(path)
     stored = df.sparkSession.read.parquet(path).count()
-    verify_count(path, seen.get["rows"], stored)
+    verify_count(path, expected, stored)
     return stored
 
 
