@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import count_if, minute_ceiling
+from churnlens.functions.quantiles import exact_quantiles
 
 UTC = dt.timezone.utc
 END = dt.datetime(2024, 4, 1, tzinfo=UTC)
@@ -205,7 +206,8 @@ def high_latency_alert(requests: DataFrame, threshold_ms: float = 2000.0, quanti
     spread = shifted(feeding, "_m", 1, "_idx").select("duration_ms", "_idx")
     spread = spread.filter((F.col("_idx") >= 0) & (F.col("_idx") <= last))
     spread = spread.join(F.broadcast(candidate_ticks), "_idx", "left_semi")
-    per_tick = spread.groupBy("_idx").agg(F.percentile("duration_ms", quantile).alias("_p"))
+    per_tick = (exact_quantiles(spread, "_idx", "duration_ms", [quantile], "_p")
+                .withColumn("_p", F.col("_p")[0]))
     holding = per_tick.filter(F.col("_p") > threshold_ms)
     runs = firing_runs(holding, [], hold, start, F.col("_p"))
     return runs.select("started_at", "ended_at", "ticks", F.col("_peak").alias("peak_p95_ms"))

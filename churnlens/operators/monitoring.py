@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import count_if, ratio
+from churnlens.functions.quantiles import exact_quantiles
 from churnlens.functions.ranking import running_totals
 from churnlens.operators.quality import feedback_outcome
 
@@ -98,15 +99,21 @@ def latency_quantiles(requests: DataFrame, seconds: int = 300, exact: bool = Tru
                       accuracy: int = 10_000) -> DataFrame:
     """Mean and p50 / p95 / p99 of duration_ms per window.
 
-    ``exact`` uses ``percentile`` (linear interpolation at (n-1)q); otherwise
+    ``exact`` takes order statistics (linear interpolation at (n-1)q); otherwise
     ``percentile_approx`` with the given accuracy, whose rank error is at
     most n / accuracy, usable on a stream.
     """
-    qs = F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))
+    qs = [0.5, 0.95, 0.99]
     d = F.col("duration_ms")
-    q = F.percentile(d, qs) if exact else F.percentile_approx(d, qs, accuracy)
-    agg = requests.groupBy(window_start("logged_at", seconds).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("requests"), F.avg(d).alias("mean_ms"), q.alias("_q"))
+    rows = requests.select(window_start("logged_at", seconds).alias("window_start"), d)
+    measures = [F.count(F.lit(1)).alias("requests"), F.avg(d).alias("mean_ms")]
+    if exact:
+        found = exact_quantiles(rows, "window_start", "duration_ms", qs, "_q").withColumnRenamed("window_start", "_w")
+        agg = rows.groupBy("window_start").agg(*measures).join(
+            found, F.col("window_start").eqNullSafe(F.col("_w")), "left")
+    else:
+        agg = rows.groupBy("window_start").agg(
+            *measures, F.percentile_approx(d, F.array(*[F.lit(q) for q in qs]), accuracy).alias("_q"))
     return agg.select("window_start", "requests", "mean_ms",
                       F.col("_q")[0].cast("double").alias("p50_ms"),
                       F.col("_q")[1].cast("double").alias("p95_ms"),

@@ -1,7 +1,7 @@
 """Model preparation: imputation, encoding, scaling, splitting and alignment.
 
 Fitted state (a vocabulary, medians, means and deviations) is computed with
-one aggregate over the training rows and returned to the driver: its size
+distributed aggregates over the training rows and returned to the driver: its size
 is set by the number of columns and categories, never by the row count.
 Applying it is pure column arithmetic, so scoring stays inside whole-stage
 codegen.
@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.quantiles import column_quantiles
 from churnlens.functions.ranking import running_totals
 
 UNKNOWN = "Unknown"
@@ -60,8 +61,7 @@ def label_codes(df: DataFrame, vocab: dict[str, list[str]], key: str = "request_
 
 def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact interpolated median of each column's non-null values."""
-    row = df.agg(*[F.median(F.col(c)).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    return {c: q and q[0] for c, q in column_quantiles(df, columns, [0.5]).items()}
 
 
 def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.columns import (DEFAULT_AS_OF, count_if, days_since, dec_sum,
                                          pearson, ratio)
+from churnlens.functions.quantiles import column_quantiles
 from churnlens.operators import features as feat
 
 AsOf = dt.date | str
@@ -262,23 +263,19 @@ def churn_rate_by(customers: DataFrame, labels: DataFrame,
 QUARTILES = ["Low", "Medium", "High", "Very High"]
 
 
-def churn_by_quantile(scores: DataFrame, columns: tuple[str, ...] = ("customer_value_score", "risk_score"),
-                      exact: bool = True) -> DataFrame:
+def churn_by_quantile(scores: DataFrame,
+                      columns: tuple[str, ...] = ("customer_value_score", "risk_score")) -> DataFrame:
     """Churn rate per quartile of each score, with interpolated, right-closed edges.
 
-    Edges come from one global ``percentile`` aggregate (or
-    ``percentile_approx`` when ``exact`` is false); that one-row result is
-    the only thing joined back.
+    The five edges of each score are exact order statistics; they are the
+    only thing joined back. A score without values has no edges.
     """
-    qs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    pct = F.percentile if exact else (lambda c, q: F.percentile_approx(c, q, 10000))
-    edges = scores.agg(*[pct(F.col(c), F.array(*[F.lit(q) for q in qs])).alias(c) for c in columns])
     long = scores.select("is_churned", F.explode(F.array(*[
         F.struct(F.lit(c).alias("score"), F.col(c).alias("v"), F.lit(i).alias("_i"))
         for i, c in enumerate(columns)])).alias("_s")).select("_s.*", "is_churned")
-    edge_rows = edges.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.col(c).alias("e")) for i, c in enumerate(columns)]))
-        .alias("_e")).select("_e.*")
+    found = column_quantiles(scores, list(columns), [0.0, 0.25, 0.5, 0.75, 1.0])
+    edge_rows = scores.sparkSession.createDataFrame(
+        [(i, found[c]) for i, c in enumerate(columns)], "_i int, e array<double>")
     j = long.join(F.broadcast(edge_rows), "_i")
     e = F.col("e")
     v = F.col("v")
