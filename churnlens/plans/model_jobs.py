@@ -77,7 +77,8 @@ def ensure_bundle(spark: SparkSession, source_dir: str, profile: str = "visual")
     """Newest saved bundle for the profile, training it when none exists."""
     bundle = mdl.latest_bundle(spark, source_dir, profile)
     if bundle is None:
-        trainers = {"visual": train_churn_model_visual,
+        trainers = {"visual": train_churn_model_visual, "sql": train_churn_model_sql,
+                    "core_tuned": train_churn_model_tuned,
                     "visual_logistic": train_logistic, "visual_forest": train_forest}
         trainers[profile](spark, source_dir).collect()
         bundle = mdl.latest_bundle(spark, source_dir, profile)
@@ -224,13 +225,13 @@ def train_churn_model_tuned(spark: SparkSession, source_dir: str, parallelism: i
 
 def aligned(bundle: mdl.Bundle, rows: DataFrame, key: str) -> DataFrame:
     """Model inputs in model order: missing numbers 0, unseen levels all zeros."""
-    return rows.select(key, *bundle.spec.columns())
+    return bundle.prepare(rows).select(key, *bundle.spec.columns())
 
 
 def score_frame(bundle: mdl.Bundle, rows: DataFrame, key: str = "customer_id",
                 threshold: float = 0.5, keep: tuple[str, ...] = ()) -> DataFrame:
     """Churn probability, decision and confidence, with the aligned inputs kept."""
-    x = rows.select(key, *keep, *bundle.spec.columns())
+    x = bundle.prepare(rows).select(key, *keep, *bundle.spec.columns())
     assembled = VectorAssembler(inputCols=bundle.spec.internal, outputCol="features",
                                 handleInvalid="keep").transform(x)
     out = bundle.model.transform(assembled).select(

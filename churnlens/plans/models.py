@@ -128,9 +128,7 @@ def prepare_coded(profile: DataFrame, numeric: list[str], categorical: list[str]
     train = split.filter(F.col("split") == "train")
     medians = fit_medians(train, numeric)
     vocab = fit_vocabulary(train, categorical)
-    coded = impute(split, medians).withColumns({
-        f"{c}_code": (F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(c)) - 1).cast("double")
-        for c, levels in vocab.items()})
+    coded = impute_and_code(split, medians, vocab)
     inputs = numeric + [f"{c}_code" for c in categorical]
     scaler = fit_scaler(coded.filter(F.col("split") == "train"), inputs)
     scaled = scale(coded, scaler)
@@ -138,6 +136,29 @@ def prepare_coded(profile: DataFrame, numeric: list[str], categorical: list[str]
     return Prepared(_assemble(scaled, spec), spec, medians, scaler, vocab)
 
 
+def impute_and_code(rows: DataFrame, medians: dict, codes: dict) -> DataFrame:
+    """Nulls replaced by the medians, categories by their codes (null as Unknown, unseen levels -1)."""
+    numbers = rows.withColumns({c: F.col(c).cast("double") for c in medians})
+    return impute(numbers, medians).withColumns({
+        f"{c}_code": (F.array_position(F.array(*[F.lit(v) for v in levels]),
+                                       F.coalesce(F.col(c), F.lit("Unknown"))) - 1).cast("double")
+        for c, levels in codes.items()})
+
+
+# Feature values one partition of the training rows holds (64 MB of doubles).
+VALUES_PER_PARTITION = 8_000_000
+
+
+def _compacted(rows: DataFrame, width: int) -> DataFrame:
+    """The rows cached in as few partitions as their size asks for.
+
+    A fit runs hundreds of short passes over them, so on small data the
+    number of tasks decides the time. The sort makes a fit repeatable.
+    """
+    partitions = max(1, -(-rows.count() * width // VALUES_PER_PARTITION))
+    return rows.repartition(partitions, "customer_id").sortWithinPartitions("customer_id").persist()
+
+
 def _assemble(split: DataFrame, spec: FeatureSpec) -> DataFrame:
     cols = spec.columns()
     base = split.select("customer_id", F.col("is_churned").cast("double").alias("label"), "split", *cols)
@@ -147,7 +168,7 @@ def _assemble(split: DataFrame, spec: FeatureSpec) -> DataFrame:
     train = stratified_folds(assembled.filter(F.col("split") == "train").withColumn(
         "is_churned", F.col("label") == 1.0)).drop("is_churned")
     test = assembled.filter(F.col("split") == "test").withColumn("fold", F.lit(-1))
-    return _materialise(train.unionByName(test))
+    return _compacted(train.unionByName(test).checkpoint(eager=True), len(spec.names))
 
 
 # ---------------------------------------------------------------------------
@@ -298,6 +319,13 @@ class Bundle:
     def spec(self) -> FeatureSpec:
         return FeatureSpec.from_json(self.meta["spec"])
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Apply the saved medians, codes and scaler, where the model was trained with them."""
+        if not self.meta["scaler"]:
+            return rows
+        coded = impute_and_code(rows, self.meta["medians"], self.meta["codes"])
+        return scale(coded, {c: tuple(s) for c, s in self.meta["scaler"].items()})
+
 
 _MODEL_CLASSES = {
     "LogisticRegressionModel": "pyspark.ml.classification.LogisticRegressionModel",

@@ -102,3 +102,13 @@ def test_boosted_prefix_scores_equal_a_shorter_fit(spark, sf0001):
     assert [pytest.approx(a[c], abs=1e-12) for c in sorted(a)] == b
     assert mdl.ev.auc_of(mdl.prefix_scored(long_fit, hold, 6)) == pytest.approx(
         mdl.ev.auc_of(mdl.scored_frame(short_fit, hold)), abs=1e-12)
+
+
+def test_reloaded_sql_bundle_scores_raw_profile_rows(spark, sf0001):
+    profile = model_jobs.feature_jobs.features_sql(spark, sf0001)
+    prepared = mdl.prepare_coded(profile, model_jobs.SQL_NUMERIC, model_jobs.CATEGORICAL)
+    model = mdl.fit(mdl.Candidate("random_forest", "forest", {"numTrees": 5, "maxDepth": 4}), prepared.rows)
+    path = mdl.save_bundle(spark, model, "random_forest", prepared, sf0001, "test_sql")
+    expected = {r["customer_id"]: r["score"] for r in mdl.scored_frame(model, prepared.rows).collect()}
+    scored = model_jobs.score_frame(mdl.load_bundle(spark, path), profile).collect()
+    assert {r["customer_id"]: r["churn_probability"] for r in scored} == pytest.approx(expected)
