@@ -1,14 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text becomes a TF-IDF vector over the terms that tell toxic from clean
-examples (words and word beginnings); all its other words share one entry, so
-one insult in a long text weighs little. The score is a vote of the nearest
-labelled examples by exact cosine, weighted by closeness and calibrated on the
-examples themselves, each judged by the others.
-
-The examples lie in an inverted index cut into blocks. A block's largest weight
-per term bounds every cosine in it, so blocks are read best bound first until
-no bound can reach the k-th best cosine: the result equals a full scan.
+A text becomes a TF-IDF vector over all words of the labelled examples and their
+beginnings. How surely a word's share differs between toxic and clean examples
+scales its weight, so chance words of long texts do not drown an insult, yet none is
+left out. One more entry holds the text's length, so one insult in a long text weighs
+little. The score is a vote of the nearest labelled examples by exact cosine, weighted
+by closeness and calibrated on the examples themselves, each judged by the others.
+
+Words that many examples share are compared as one matrix product for several texts
+at a time, rare ones through an inverted index. The cosines near the k-th best are then
+computed anew in double precision: the result equals a full scan.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,26 +31,14 @@ from churnlens.llm.scratch import Scratch
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 4
-REST = 0
+LENGTH = 0
+TOGETHER = 64
+# More than single precision can be off in a cosine of two texts.
+ROUNDING = 2e-5
 
 SCORES = "{id} {type}, score double, predicted int, evidence array<bigint>"
 
-
-class Terms:
-    """The vocabulary split into whole words and word beginnings."""
-
-    def __init__(self, vocabulary: dict[str, int]):
-        self.words = {t: i for t, i in vocabulary.items() if not t.endswith("*")}
-        self.stems = {t[:-1]: i for t, i in vocabulary.items() if t.endswith("*")}
-
-    def telling(self, words: list[str]) -> list[str]:
-        """The words that have an entry."""
-        whole, stems = self.words, self.stems
-        return [w for w in words if w in whole or w[:STEM] in stems and len(w) > STEM]
-
-    def entries(self, word: str) -> list[int]:
-        found = self.words.get(word), self.stems.get(word[:STEM]) if len(word) > STEM else None
-        return [i for i in found if i is not None]
+Vector = tuple[np.ndarray, np.ndarray]
 
 
 def term_names(word: str) -> tuple[str, ...]:
@@ -58,99 +49,110 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
-def vector(words: list[str], terms: Terms, idf: np.ndarray) -> tuple[tuple[int, ...], np.ndarray]:
-    """Sorted entries and their weights, of length 1. A text without words has only the shared entry."""
-    found = terms.telling(words)
-    counts = Counter(i for w in found for i in terms.entries(w))
-    ids = (REST, *sorted(counts))
-    tf = np.array([1 + len(words) - len(found), *(counts[i] for i in ids[1:])], float)
-    weights = (1 + np.log(tf)) * idf[list(ids)]
-    return ids, weights / np.sqrt((weights**2).sum())
+def vector(words: list[str], vocabulary: dict[str, int], scale: np.ndarray) -> Vector:
+    """Sorted entries and their weights, of length 1. A text without words has only the entry for its length."""
+    counts: dict[int, int] = {}
+    for word, n in Counter(words).items():
+        for term in term_names(word):
+            if (i := vocabulary.get(term)) is not None:
+                counts[i] = counts.get(i, 0) + n
+    ids = np.array([LENGTH, *sorted(counts)], np.int32)
+    tf = np.array([1 + len(words), *(counts[i] for i in ids[1:].tolist())], float)
+    weights = (1 + np.log(tf)) * scale[ids]
+    return ids, (weights / np.sqrt((weights**2).sum())).astype(np.float32)
+
+
+def spans(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one after the other."""
+    return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 class ExampleIndex:
-    """Inverted index of unit vectors with per-block maxima; `nearest` is exact."""
-
-    def __init__(self, vectors: list[tuple[tuple[int, ...], np.ndarray]], n_terms: int, block: int = 64):
-        self.block, self.n = block, len(vectors)
-        sizes = [len(ids) for ids, _ in vectors]
-        rows = np.repeat(np.arange(self.n), sizes)
-        terms = np.fromiter((i for ids, _ in vectors for i in ids), np.int64, len(rows))
-        weights = np.concatenate([w for _, w in vectors]) if vectors else np.zeros(0)
-        order = np.lexsort((rows, terms))
-        self.rows, self.weights = rows[order], weights[order]
-        self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
-        self.maxima = np.zeros((n_terms, max(1, -(-self.n // block))))
-        np.maximum.at(self.maxima, (terms, rows // block), weights)
-
-    def nearest(self, ids: tuple[int, ...], weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the k highest cosines and the cosines; ties go to the smaller row."""
-        bounds = weights @ self.maxima[list(ids)]
-        order = np.argsort(-bounds, kind="stable")
-        best, cosines, done = np.zeros(0, np.int64), np.zeros(0), 0
-        while done < len(order):
-            if len(best) == k and bounds[order[done]] < cosines[-1] - 1e-9:
-                break
-            step = order[done:done + 8]
-            done += 8
-            place = np.full(self.maxima.shape[1], -1)
-            place[step] = np.arange(len(step))
-            scores = np.zeros(len(step) * self.block)
-            for i, w in zip(ids, weights, strict=True):
-                span = slice(self.starts[i], self.starts[i + 1])
-                rows = self.rows[span]
-                at = place[rows // self.block]
-                hit = at >= 0
-                scores[at[hit] * self.block + rows[hit] % self.block] += w * self.weights[span][hit]
-            rows = (step[:, None] * self.block + np.arange(self.block)).ravel()
-            real = rows < self.n
-            best = np.concatenate([best, rows[real]])
-            cosines = np.concatenate([cosines, np.round(scores[real], 12)])
-            top = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[top], cosines[top]
-        return best, cosines
+    """Unit vectors laid end to end, each beginning at its place in `starts`; `nearest` is exact."""
+
+    def __init__(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, common: float = 1 / 64):
+        self.starts, self.terms, self.weights, self.n = starts, terms, weights, len(starts) - 1
+        rows = np.repeat(np.arange(self.n, dtype=np.int32), np.diff(starts))
+        often = np.flatnonzero(np.bincount(terms, minlength=n_terms) > common * self.n)
+        self.column = np.full(n_terms, -1, np.int32)
+        self.column[often] = np.arange(len(often))
+        at = self.column[terms]
+        self.shared = np.zeros((len(often), self.n), np.float32)
+        self.shared[at[at >= 0], rows[at >= 0]] = weights[at >= 0]
+        rare = np.flatnonzero(at < 0)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.rare_rows, self.rare_weights = rows[rare], weights[rare]
+        self.rare_starts = np.searchsorted(terms[rare], np.arange(n_terms + 1))
+        self.query = np.zeros(n_terms)
+
+    def cosines(self, rows: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        self.query[ids] = weights
+        sizes = self.starts[rows + 1] - self.starts[rows]
+        at = spans(self.starts[rows], sizes)
+        found = np.add.reduceat(self.query[self.terms[at]] * self.weights[at], np.cumsum(sizes) - sizes)
+        self.query[ids] = 0
+        return np.round(found, 12)
+
+    def nearest(self, vectors: list[Vector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector, rows of the k highest cosines and the cosines; ties go to the smaller row."""
+        if not self.n:
+            yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in vectors)
+            return
+        shared = np.zeros((len(vectors), len(self.shared)), np.float32)
+        for i, (ids, weights) in enumerate(vectors):
+            at = self.column[ids]
+            shared[i, at[at >= 0]] = weights[at >= 0]
+        for (ids, weights), rough in zip(vectors, shared @ self.shared, strict=True):
+            first = self.rare_starts[ids]
+            sizes = self.rare_starts[ids + 1] - first
+            at = spans(first, sizes)
+            rough = rough + np.bincount(self.rare_rows[at], np.repeat(weights, sizes) * self.rare_weights[at], self.n)
+            least = np.partition(rough, -k)[-k] if self.n > k else -1.0
+            rows = np.flatnonzero(rough >= least - ROUNDING)
+            cosines = self.cosines(rows, ids, weights)
+            top = np.lexsort((rows, -cosines))[:k]
+            yield rows[top], cosines[top]
 
 
 @dataclass
 class ToxicityModel:
-    """Everything a task needs to score texts; its size is bounded by the fit's parameters."""
+    """Everything a task needs to score texts; it grows with the labelled examples used."""
 
     vocabulary: dict[str, int]
-    idf: np.ndarray
-    index: ExampleIndex
-    share: np.ndarray      # toxic share of the examples with this vector
-    count: np.ndarray      # how many they are
-    example_ids: list      # id of the first of them
+    scale: np.ndarray      # weight of each entry
+    starts: np.ndarray     # where each example's entries begin
+    terms: np.ndarray
+    weights: np.ndarray
+    share: np.ndarray      # toxic share of the labels of each example's text
+    count: np.ndarray      # how many different labels it has
+    example_ids: list
     steps: np.ndarray      # raw votes and
     levels: np.ndarray     # the calibrated scores there
     k: int
 
-    def vote(self, ids: tuple[int, ...], weights: np.ndarray, leave: int | None = None,
-             label: float = 0.0) -> tuple[float, np.ndarray]:
-        """Closeness-weighted toxic share of the neighbours; `leave` sets one example of a vector aside."""
-        rows, cosines = self.index.nearest(ids, weights, self.k + (leave is not None))
+    @cached_property
+    def index(self) -> ExampleIndex:
+        return ExampleIndex(self.starts, self.terms, self.weights, len(self.scale))
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "index"}
+
+    def vote(self, rows: np.ndarray, cosines: np.ndarray, leave: int | None = None, label: float = 0.0) -> float:
+        """Closeness-weighted toxic share of the neighbours; `leave` sets one label of an example aside."""
         share, w = self.share[rows].copy(), 1 / (0.02 + 1 - np.minimum(cosines, 1))
         if leave is not None and (own := np.flatnonzero(rows == leave)).size:
             n = self.count[leave]
             share[own] = (share[own] * n - label) / max(n - 1, 1)
             w[own] *= n > 1
-        return (float((w * share).sum() / w.sum()) if w.sum() else 0.0), rows
-
-    def scorer(self):
-        terms, seen = Terms(self.vocabulary), {}
-
-        def score(text: str | None) -> tuple[float, list]:
-            ids, weights = vector(words_of(text), terms, self.idf)
-            key = (ids, weights.tobytes())
-            if key not in seen:
-                if len(seen) > 50_000:
-                    seen.clear()
-                raw, rows = self.vote(ids, weights)
-                value = float(np.interp(raw, self.steps, self.levels))
-                seen[key] = value, [self.example_ids[i] for i in rows[:3]]
-            return seen[key]
+        return float((w * share).sum() / w.sum()) if w.sum() else 0.0
 
-        return score
+    def judge(self, texts: list[str | None]) -> Iterator[tuple[float, list]]:
+        """Score and nearest examples of each text."""
+        for at in range(0, len(texts), TOGETHER):
+            made = [vector(words_of(t), self.vocabulary, self.scale) for t in texts[at:at + TOGETHER]]
+            for rows, cosines in self.index.nearest(made, self.k):
+                yield (float(np.interp(self.vote(rows, cosines), self.steps, self.levels)),
+                       [self.example_ids[i] for i in rows[:3]])
 
 
 def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,107 +166,99 @@ def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarr
     return np.array([p[0] / p[2] for p in pools]), np.array([p[1] / p[2] for p in pools])
 
 
-def choose_terms(frame: DataFrame, totals: dict[int, int], most: int) -> list[tuple[str, int]]:
-    """Terms that stand out in toxic examples (in 1 in 100 of them at least), with their counts."""
-    toxic, clean = max(totals.get(1, 0), 1), max(totals.get(0, 0), 1)
-    expected = (F.col("toxic") + F.col("clean")) * (toxic / (toxic + clean))
-    gain = (F.col("toxic") - expected) / F.sqrt(expected)
-    kept = frame.where((F.col("toxic") >= max(3, 0.01 * toxic)) & (gain >= 4) & (F.col("toxic") >= 3 * expected))
-    rows = kept.orderBy(gain.desc(), "term").limit(most).collect()
-    return [(r.term, r.toxic + r.clean) for r in rows]
+def term_scale(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int) -> np.ndarray:
+    """IDF of each term, scaled by how surely its share differs between the classes (the log odds ratio against its error)."""
+    a, b, c, d = toxic + 0.5, n_toxic - toxic + 0.5, clean + 0.5, n_clean - clean + 0.5
+    sure = np.log(a * d / (b * c)) ** 2 / (1 / a + 1 / b + 1 / c + 1 / d)
+    return (np.log((1 + n_clean + n_toxic) / (1 + clean + toxic)) + 1) * (sure / (sure + 10)) ** 2
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 max_examples: int = 20_000, max_terms: int = 2_000, k: int = 15,
-                 max_judged: int = 5_000) -> ToxicityModel:
+                 max_examples: int = 20_000, k: int = 15, max_judged: int = 5_000) -> ToxicityModel:
     """Fit on the documents that `labels` marks 0 or 1; other labels are left out.
 
     `max_examples` bounds the labels used: beyond it, they are taken by a hash of
-    their id, about that many. Equal texts count once. `max_judged` bounds the
-    vectors that the calibration judges by their neighbours.
+    their id, about that many. Equal texts are one example, with all labels they
+    have. `max_judged` bounds the examples that the calibration judges by their
+    neighbours.
     """
+    spark = docs.sparkSession
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
              .where(F.col("label").isin(0, 1) & F.col("id").isNotNull()))
     share = min(1.0, max_examples / max(known.count(), 1))
     known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < math.ceil(share * 1_000_003))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where(F.col("text").isNotNull())
-    rows = Scratch(docs.sparkSession, "toxicity").save(
-        texts.join(F.broadcast(known), "id").withColumn("h", F.xxhash64("text")), "examples")
+    examples = Scratch(spark, "toxicity").save(
+        texts.join(F.broadcast(known), "id").groupBy(F.xxhash64("text").alias("h")).agg(
+            F.min("id").alias("id"), F.first("text").alias("text"),
+            F.min("label").alias("least"), F.max("label").alias("most")).drop("h"), "examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
-        seen: set[int] = set()
-        size = [0, 0]
         for batch in batches:
-            for text, label, h in zip(*(batch[c].to_pylist() for c in ("text", "label", "h")), strict=True):
-                if h not in seen:
-                    seen.add(h)
-                    size[label] += 1
-                    counts[label].update({t for w in set(words_of(text)) for t in term_names(w)})
+            for text, *found in zip(*(batch[c].to_pylist() for c in ("text", "least", "most")), strict=True):
+                terms = {t for w in set(words_of(text)) for t in term_names(w)}
+                for label in set(found):
+                    counts[label].update(terms)
+                    counts[label][""] += 1
         names = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_pydict({
-            "term": pa.array([None, *names], pa.string()),
-            "clean": pa.array([size[0], *(counts[0][t] for t in names)], pa.int64()),
-            "toxic": pa.array([size[1], *(counts[1][t] for t in names)], pa.int64())})
+            "term": pa.array(names, pa.string()), "clean": pa.array([counts[0][t] for t in names], pa.int64()),
+            "toxic": pa.array([counts[1][t] for t in names], pa.int64())})
 
     # Near-copies count once, too, or their chance words would look telling: they mostly agree in two minimum hashes.
     words = F.split(F.lower("text"), r"\s+")
     least = [F.array_min(F.transform(words, lambda w, seed=seed: F.xxhash64(w, F.lit(seed)))).alias(f"least{seed}") for seed in (0, 1)]
-    distinct = rows.select("*", *least).dropDuplicates(["least0", "least1"]).select("text", "label", "h")
+    distinct = examples.select("*", *least).dropDuplicates(["least0", "least1"]).select("text", "least", "most")
     counted = (distinct.mapInArrow(count, "term string, clean bigint, toxic bigint")
-               .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).persist())
-    sizes = counted.where(F.col("term").isNull()).first()
-    n = {0: sizes.clean, 1: sizes.toxic} if sizes else {0: 0, 1: 0}
-    chosen = choose_terms(counted.where(F.col("term").isNotNull()), n, max_terms)
-    counted.unpersist()
-    vocabulary = {term: i + 1 for i, (term, _) in enumerate(chosen)}
-    size = sum(n.values())
-    idf = np.array([1.0, *(math.log((1 + size) / (1 + df)) + 1 for _, df in chosen)])
+               .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("term"))
+    clean, toxic = counted["clean"].to_numpy(), counted["toxic"].to_numpy()
+    # The empty term sorts first and counts the examples themselves; its entry is that of the length.
+    scale = np.array([1.0, *(term_scale(clean[1:], toxic[1:], clean[0], toxic[0]) if len(clean) else [])])
+    vocabulary = {term: i for i, term in enumerate(counted["term"].to_pylist()) if term}
+    shipped = spark.sparkContext.broadcast((vocabulary, scale))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = Terms(vocabulary)
         for batch in batches:
-            made = [vector(words_of(t), terms, idf) for t in batch["text"].to_pylist()]
+            made = [vector(words_of(t), *shipped.value) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["label"], batch["h"], pa.array([list(i) for i, _ in made], pa.list_(pa.int32())),
-                 pa.array([w.tolist() for _, w in made], pa.list_(pa.float64()))], ["id", "label", "h", "ids", "weights"])
+                [batch["id"], batch["least"], batch["most"], pa.array([i for i, _ in made], pa.list_(pa.int32())),
+                 pa.array([w for _, w in made], pa.list_(pa.float32()))], ["id", "least", "most", "ids", "weights"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    table = rows.mapInArrow(vectors, f"id {id_type}, label int, h bigint, ids array<int>, weights array<double>").toArrow()
-    groups: dict[tuple, list] = {}
-    texts: set[int] = set()
-    for r in sorted(table.to_pylist(), key=lambda r: (r["id"] is None, r["id"])):
-        if r["h"] not in texts:
-            texts.add(r["h"])
-            groups.setdefault((tuple(r["ids"]), tuple(np.round(r["weights"], 9))), [r["id"], 0, 0])[1 + r["label"]] += 1
-    made = [(ids, np.array(w)) for ids, w in groups]
-    count_ = np.array([g[1] + g[2] for g in groups.values()], float)
-    toxic = np.array([g[2] for g in groups.values()], float)
-    model = ToxicityModel(vocabulary, idf, ExampleIndex(made, len(idf)), toxic / np.maximum(count_, 1), count_,
-                          [g[0] for g in groups.values()], np.array([0.0, 1.0]), np.array([0.0, 1.0]), k)
-    raw, truth, weight = [], [], []
-    for i, (ids, w) in enumerate(made[:max_judged]):
-        for label, times in ((1, toxic[i]), (0, count_[i] - toxic[i])):
-            if times:
-                raw.append(model.vote(ids, w, leave=i, label=label)[0])
+    table = (examples.mapInArrow(vectors, f"id {id_type}, least int, most int, ids array<int>, weights array<float>")
+             .toArrow().sort_by("id").combine_chunks())
+    shipped.unpersist()
+    least, most = table["least"].to_numpy(), table["most"].to_numpy()
+    model = ToxicityModel(
+        vocabulary, scale, np.concatenate([[0], np.cumsum(pc.list_value_length(table["ids"]).to_numpy())]).astype(np.int64),
+        pc.list_flatten(table["ids"]).to_numpy(), pc.list_flatten(table["weights"]).to_numpy(),
+        (least + most) / 2, 1 + (most - least), table["id"].to_pylist(), np.array([0.0, 1.0]), np.array([0.0, 1.0]), k)
+    raw, truth = [], []
+    judged = np.random.default_rng(0).permutation(len(least))[:max_judged]
+    for at in range(0, len(judged), TOGETHER):
+        part = judged[at:at + TOGETHER]
+        own = [slice(model.starts[i], model.starts[i + 1]) for i in part]
+        found = model.index.nearest([(model.terms[s], model.weights[s]) for s in own], k + 1)
+        for i, (rows, cosines) in zip(part, found, strict=True):
+            for label in {least[i], most[i]}:
+                raw.append(model.vote(rows, cosines, leave=i, label=label))
                 truth.append(label)
-                weight.append(times)
     if raw:
-        model.steps, model.levels = isotonic(np.array(raw), np.array(truth, float), np.array(weight))
+        model.steps, model.levels = isotonic(np.array(raw), np.array(truth, float), np.ones(len(raw)))
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, score (0 to 1), predicted (1 from 0.5) and the ids of the nearest examples.
 
-    Null and empty texts get the score of a text without telling words. Other columns are not read.
+    Null and empty texts get the score of a text without words. Other columns are not read.
     """
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = model.value.scorer()
         for batch in batches:
-            found = [judge(t) for t in batch[1].to_pylist()]
+            found = list(model.value.judge(batch[1].to_pylist()))
             scores = np.array([s for s, _ in found], float)
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)),
@@ -281,8 +275,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") ->
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = model.value.scorer()
         for batch in batches:
-            yield batch.filter(pa.array([judge(t)[0] < 0.5 for t in batch.column(at).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([score < 0.5 for score, _ in model.value.judge(batch.column(at).to_pylist())], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -56,14 +56,28 @@ def test_pruned_neighbours_equal_a_full_scan():
     dense = np.zeros((500, 40))
     for i, (ids, w) in enumerate(made):
         dense[i, list(ids)] = w
-    index = toxicity.ExampleIndex(made, 40, block=16)
-    for i in range(0, 500, 9):
+    starts = np.cumsum([0, *(len(ids) for ids, _ in made)])
+    index = toxicity.ExampleIndex(starts, np.concatenate([i for i, _ in made]), np.concatenate([w for _, w in made]), 40, common=0.09)
+    assert 0 < len(index.shared) < 40
+    for i, (rows, found) in zip(range(0, 500, 9), index.nearest([(np.array(ids), w) for ids, w in made[::9]], 10), strict=True):
         cosines = np.round(dense @ dense[i], 12)
-        rows, found = index.nearest(*made[i], 10)
         assert found == pytest.approx(np.sort(cosines)[::-1][:10])
         assert rows.tolist() == np.lexsort((np.arange(500), -cosines))[:10].tolist()
 
 
+def test_toxicity_where_most_examples_are_toxic(spark, docs_of):
+    """The texts and their insults are made up for the test."""
+    draw = random.Random(9)
+    words = ["".join(draw.choices("aeioulnrst", k=6)) for _ in range(200)]
+    insults = ["idiot", "moron", "scum"]
+    texts = [" ".join(draw.choices(words, k=30) + ([insults[i % 3]] * 2 if i % 5 < 3 else [])) for i in range(400)]
+    docs = docs_of(*enumerate(texts))
+    labels = spark.createDataFrame([(i, int(i % 5 < 3)) for i in range(300)], "doc_id bigint, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels)).collect() if r.doc_id >= 300}
+    assert len(kept & {i for i in range(300, 400) if i % 5 >= 3}) >= 36
+    assert len(kept & {i for i in range(300, 400) if i % 5 < 3}) <= 6
+
+
 def test_url_parts_and_rules(spark):
     urls = ["HTTP://A.Example.ORG/en/12?x=/", "http://example.org/es/1", "https://notexample.org/es/", "x.com/fr/", None, "s://B.com/de/#/a",
             "s://com/fr/", "s://net?u=http://a.org/"]
