@@ -173,6 +173,22 @@ def term_scale(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int)
     return (np.log((1 + n_clean + n_toxic) / (1 + clean + toxic)) + 1) * (sure / (sure + 10)) ** 2
 
 
+def shingles(text: str, length: int = 5) -> set[tuple[str, ...]]:
+    words = text.lower().split()
+    return {tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))}
+
+
+def mark_near_copies(group: pa.Table) -> pa.Table:
+    """Marks texts that share 0.8 of their five-word runs with an unmarked one of a smaller id."""
+    group, kept, marks = group.sort_by("id"), [], []
+    for text in group["text"].to_pylist():
+        own = shingles(text)
+        marks.append(any(len(own & other) >= 0.8 * len(own | other) for other in kept))
+        if not marks[-1]:
+            kept.append(own)
+    return group.select(["text", "least", "most"]).append_column("near_copy", pa.array(marks, pa.bool_()))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                  max_examples: int = 20_000, k: int = 15, max_judged: int = 5_000) -> ToxicityModel:
     """Fit on the documents that `labels` marks 0 or 1; other labels are left out.
@@ -196,21 +212,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
-            for text, *found in zip(*(batch[c].to_pylist() for c in ("text", "least", "most")), strict=True):
-                terms = {t for w in set(words_of(text)) for t in term_names(w)}
+            for text, near_copy, *found in zip(*(batch[c].to_pylist() for c in ("text", "near_copy", "least", "most")), strict=True):
+                terms = {"", *(t for w in set(words_of(text)) for t in term_names(w))}
                 for label in set(found):
-                    counts[label].update(terms)
-                    counts[label][""] += 1
+                    counts[label].update(dict.fromkeys(terms, int(not near_copy)))
         names = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_pydict({
             "term": pa.array(names, pa.string()), "clean": pa.array([counts[0][t] for t in names], pa.int64()),
             "toxic": pa.array([counts[1][t] for t in names], pa.int64())})
 
-    # Near-copies count once, too, or their chance words would look telling: they mostly agree in two minimum hashes.
+    # Near-copies with the same labels count once, or their chance words would look telling.
     words = F.split(F.lower("text"), r"\s+")
     least = [F.array_min(F.transform(words, lambda w, seed=seed: F.xxhash64(w, F.lit(seed)))).alias(f"least{seed}") for seed in (0, 1)]
-    distinct = examples.select("*", *least).dropDuplicates(["least0", "least1"]).select("text", "least", "most")
-    counted = (distinct.mapInArrow(count, "term string, clean bigint, toxic bigint")
+    marked = (examples.select("*", *least).groupBy("least0", "least1", "least", "most")
+              .applyInArrow(mark_near_copies, "text string, least int, most int, near_copy boolean"))
+    counted = (marked.mapInArrow(count, "term string, clean bigint, toxic bigint")
                .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("term"))
     clean, toxic = counted["clean"].to_numpy(), counted["toxic"].to_numpy()
     # The empty term sorts first and counts the examples themselves; its entry is that of the length.

@@ -78,6 +78,18 @@ def test_toxicity_where_most_examples_are_toxic(spark, docs_of):
     assert len(kept & {i for i in range(300, 400) if i % 5 < 3}) <= 6
 
 
+def test_only_near_copies_with_the_same_label_count_once(spark, docs_of):
+    """All texts share most of their words, in another order each; the last two are near-copies of the first, one with its label."""
+    draw, words = random.Random(10), [f"{a}{b}x" for a in "abcdefghij" for b in "klmnopqrst"]
+    texts = [" ".join([*draw.sample(words, 100), f"own{'abcdefghijklmnopqrst'[i]}"]) for i in range(20)]
+    texts += [texts[0] + " more", texts[0] + " other"]
+    labels = spark.createDataFrame([(i, int(i % 2 == 1)) for i in range(20)] + [(20, 1), (21, 0)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(docs_of(*enumerate(texts)), labels)
+    assert {w for t in texts for w in t.split()} <= set(model.vocabulary)
+    every = toxicity.term_scale(np.array([10]), np.array([11]), 10, 11)[0]
+    assert model.scale[model.vocabulary["akx"]] == pytest.approx(every)
+
+
 def test_url_parts_and_rules(spark):
     urls = ["HTTP://A.Example.ORG/en/12?x=/", "http://example.org/es/1", "https://notexample.org/es/", "x.com/fr/", None, "s://B.com/de/#/a",
             "s://com/fr/", "s://net?u=http://a.org/"]
