@@ -12,6 +12,7 @@ tokens go to sequences whose lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -24,17 +25,24 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# tiktoken fails on runs of white space from somewhere above 600,000 characters.
+LONG_BLANK = 100_000
+
 PIECES = ("`{id}` {type}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(path: str) -> tiktoken.Encoding:
-    """Encoder for a byte-level BPE vocabulary in the tokenizers library's JSON format.
+def byte_bpe(path: str) -> Callable[[str], list[int]]:
+    """Encoder for a byte-level BPE vocabulary in the tokenizers library's JSON format, with that library's ids.
+
+    tiktoken encodes most texts, as it is several times faster. Texts that hold a
+    special token or a very long run of white space go to the tokenizers library.
 
     Such files spell bytes as characters: printable ones stand for themselves,
     the others follow from code point 256 in order.
@@ -46,7 +54,16 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
         spec = json.load(file)
     special = {t["content"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    whole = Tokenizer.from_file(path)
+    blank = re.compile(rf"(?<!\s)\s{{{LONG_BLANK}}}")
+
+    def encode(text: str) -> list[int]:
+        if any(t in text for t in special) or len(text) >= LONG_BLANK and blank.search(text):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast(text)
+
+    return encode
 
 
 class Piece(NamedTuple):
@@ -163,7 +180,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id:
     schema = PIECES.format(id=id_col, type=kind) + (", ids array<int>" if with_ids else "")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(tokenizer).encode_ordinary
+        encode = byte_bpe(tokenizer)
         names, ids, rows = {}, {}, []
         id_type = None
 

@@ -21,7 +21,6 @@ def tokenizer() -> str:
 def test_pieces_rebuild_every_document(odd_docs, tokenizer):
     tokenizers = pytest.importorskip("tokenizers")
     reference = tokenizers.Tokenizer.from_file(tokenizer)
-    reference.encode_special_tokens = True
     rows = packing.pack_documents(odd_docs, tokenizer, window=64, with_ids=True, round_tokens=1000).collect()
     documents, sequences = {}, {}
     for r in sorted(rows, key=lambda r: r.start):
@@ -40,6 +39,14 @@ def test_pieces_rebuild_every_document(odd_docs, tokenizer):
     assert packing.pack_documents(odd_docs.limit(0), tokenizer).count() == 0
 
 
+def test_ids_equal_the_tokenizers_library(tokenizer):
+    tokenizers = pytest.importorskip("tokenizers")
+    reference, encode = tokenizers.Tokenizer.from_file(tokenizer), packing.byte_bpe(tokenizer)
+    for text in ("a<|endoftext|>b", "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "a  b\n\n c " * 20_000):
+        assert encode(text) == reference.encode(text, add_special_tokens=False).ids
+    assert encode("<|endoftext|>") == [50256]
+
+
 def test_choice_comes_closest_to_the_room():
     draw = random.Random(3)
     for _ in range(200):
