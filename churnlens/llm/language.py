@@ -37,7 +37,12 @@ def grams(text: str | None) -> np.ndarray:
     if not text:
         return np.zeros(0, np.uint64)
     codes = np.frombuffer(f"  {text.lower()}  ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(codes < 1 << 16, letters()[codes & 0xFFFF], codes & np.uint32(0xFFFF) | np.uint32(1)).astype(np.uint64)
+    high = codes >= 1 << 16
+    known = letters()[codes & 0xFFFF]
+    if high.any():
+        found, at = np.unique(codes[high], return_inverse=True)
+        known[high] = np.array([c & 0xFFFF | 1 if chr(c).isalpha() else 0 for c in found.tolist()], np.uint64)[at]
+    codes = known
     if not codes.any():
         return np.zeros(0, np.uint64)
     packed = codes[:-3] << np.uint64(48) | codes[1:-2] << np.uint64(32) | codes[2:-1] << np.uint64(16) | codes[3:]

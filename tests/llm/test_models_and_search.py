@@ -25,6 +25,13 @@ def test_language_of_held_out_texts(spark, sf001, odd_docs):
     assert language.fit_languages(odd_docs.limit(0)).predict("word") == ("und", 0.0)
 
 
+def test_only_letters_have_a_language():
+    assert len(language.grams("\U0001F600\U0001F680 \U0001F600")) == 0
+    assert len(language.grams("\U00010437\U00010438")) > 0
+    model = language.LanguageFilter.build(["xx"], language.grams("some words"), np.zeros(len(language.grams("some words")), int))
+    assert model.predict("\U0001F600\U0001F680") == ("und", 0.0)
+
+
 def test_many_languages_use_more_than_one_slice():
     gram = np.arange(1, 1401, dtype=np.uint64)
     model = language.LanguageFilter.build([f"l{i}" for i in range(70)], gram, np.arange(1400) // 20)
