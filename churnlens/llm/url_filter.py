@@ -3,8 +3,8 @@
 Two Markov models of variable order learn how accepted and rejected URLs are
 spelled. Each n-gram carries by how much its last character changes the log
 ratio of the two models compared with the next shorter context, so a URL's ratio
-is the plain sum over its n-grams of all lengths: one join with a table of bounded
-size. Divided by length, it is held against a threshold set on URLs that the
+is the plain sum over its n-grams of all lengths: a join with the table of all
+n-grams seen. Divided by length, it is held against a threshold set on URLs that the
 models did not see. Everything here is DataFrame operations.
 """
 
@@ -55,23 +55,21 @@ def grams(text: Column, order: int) -> Column:
         F.sequence(F.lit(1), F.lit(order)), lambda n: F.substring(padded, end - n + 1, n))))
 
 
-def url_model(urls: DataFrame, order: int = 5, max_grams: int = 100_000, trust: float = 4.0) -> DataFrame:
-    """Columns gram and change for a table of text and accepted (boolean).
+def url_model(urls: DataFrame, order: int = 5, trust: float = 4.0) -> DataFrame:
+    """Columns gram, change and n (how often it occurs) for a table of text and accepted (boolean).
 
     A model's estimate for a character mixes what followed the context with the
     estimate for the context less its first character; `trust` is the weight of
-    the latter in characters. Only the `max_grams` most frequent n-grams count.
-    A shorter n-gram is never rarer than one that ends in it, so what is kept is
-    complete.
+    the latter in characters.
     """
     scratch = Scratch(urls.sparkSession, "url-model")
     rows = urls.select("accepted", F.explode(grams(F.col("text"), order)).alias("gram"))
     counted = rows.groupBy("gram").agg(F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("b"))
-    kept = scratch.save(counted.orderBy((F.col("a") + F.col("b")).desc(), F.length("gram"), "gram").limit(max_grams), "grams")
+    kept = scratch.save(counted.withColumn("n", F.col("a") + F.col("b")), "grams")
     single = kept.where(F.length("gram") == 1)
-    total = single.agg(F.sum("a").alias("na"), F.sum("b").alias("nb"), F.count(F.lit(1)).alias("n"))
-    level = single.join(F.broadcast(total)).select("gram", *[
-        ((F.col(c) + 0.5) / (F.col(f"n{c}") + 0.5 * F.col("n"))).alias(f"p{c}") for c in "ab"])
+    total = single.agg(F.sum("a").alias("na"), F.sum("b").alias("nb"), F.count(F.lit(1)).alias("kinds"))
+    level = single.join(F.broadcast(total)).select("gram", "n", *[
+        ((F.col(c) + 0.5) / (F.col(f"n{c}") + 0.5 * F.col("kinds"))).alias(f"p{c}") for c in "ab"])
     level = level.withColumn("change", F.log(F.col("pa") / F.col("pb")))
     levels = [level]
     for n in range(2, order + 1):
@@ -79,25 +77,34 @@ def url_model(urls: DataFrame, order: int = 5, max_grams: int = 100_000, trust:
             "context": F.substring("gram", 1, n - 1), "shorter": F.substring("gram", 2, n - 1)})
         contexts = own.groupBy("context").agg(F.sum("a").alias("ca"), F.sum("b").alias("cb"))
         below = levels[-1].select(F.col("gram").alias("shorter"), F.col("pa").alias("qa"), F.col("pb").alias("qb"))
-        level = own.join(contexts, "context").join(below, "shorter").select("gram", *[
+        level = own.join(contexts, "context").join(below, "shorter").select("gram", "n", *[
             ((F.col(c) + trust * F.col(f"q{c}")) / (F.col(f"c{c}") + trust)).alias(f"p{c}") for c in "ab"], "qa", "qb")
-        level = level.select("gram", "pa", "pb", F.log(F.col("pa") / F.col("pb") * F.col("qb") / F.col("qa")).alias("change"))
+        level = level.select("gram", "n", "pa", "pb", F.log(F.col("pa") / F.col("pb") * F.col("qb") / F.col("qa")).alias("change"))
         levels.append(scratch.save(level, f"order{n}"))
-    out = levels[0].select("gram", "change")
+    out = levels[0].select("gram", "change", "n")
     for level in levels[1:]:
-        out = out.unionByName(level.select("gram", "change"))
+        out = out.unionByName(level.select("gram", "change", "n"))
     return scratch.save(out, "model")
 
 
-def url_scores(urls: DataFrame, model: DataFrame, order: int = 5) -> DataFrame:
-    """Distinct text and its mean log ratio per character (above 0: spelled like accepted URLs)."""
-    rows = urls.select("text").distinct().withColumn("gram", F.explode(grams(F.col("text"), order)))
-    return (rows.join(F.broadcast(model), "gram", "left").groupBy("text")
-            .agg((F.sum(F.coalesce("change", F.lit(0.0))) * order / F.count(F.lit(1))).alias("ratio")))
+def url_scores(urls: DataFrame, model: DataFrame, order: int = 5, frequent: int = 50_000) -> DataFrame:
+    """Distinct text and its mean log ratio per character (above 0: spelled like accepted URLs).
 
-
-def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", order: int = 5,
-                max_grams: int = 100_000) -> DataFrame:
+    The `frequent` commonest n-grams are added up where the URLs lie, so no key of
+    the shuffle that joins all others with the model is crowded by them.
+    """
+    scratch = Scratch(urls.sparkSession, "url-scores")
+    texts = scratch.save(urls.select("text").distinct(), "texts")
+    common = F.broadcast(scratch.save(model.orderBy(F.desc("n"), "gram").limit(frequent), "common").select("gram", "change"))
+    rows = texts.withColumn("gram", F.explode(grams(F.col("text"), order)))
+    near = rows.join(common, "gram").groupBy("text").agg(F.sum("change").alias("change"))
+    far = rows.join(common, "gram", "left_anti").join(model, "gram").groupBy("text").agg(F.sum("change").alias("change"))
+    parts = texts.withColumn("change", F.lit(0.0)).unionByName(near).unionByName(far)
+    return parts.groupBy("text").agg(F.sum("change").alias("change")).select(
+        "text", (F.col("change") / (F.length("text") + 1)).alias("ratio"))
+
+
+def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", order: int = 5) -> DataFrame:
     """id, host, path, rule, verdict (allow or block) and ratio per row.
 
     URLs that a rule covers get its verdict and are the examples for the others:
@@ -112,7 +119,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
         "_rule": first_rule(rules, F.col("host"), F.col("path")), "text": F.concat("host", "path")})
     known = rows.where(F.col("_rule").isNotNull()).select("text", (F.col("_rule.verdict") == "allow").alias("accepted")).distinct()
     fold = F.pmod(F.xxhash64("text"), F.lit(5))
-    model = url_model(known.where(fold != 0), order, max_grams)
+    model = url_model(known.where(fold != 0), order)
     scores = scratch.save(url_scores(rows, model, order), "scores")
     unseen = known.where(fold == 0).join(scores, "text")
     of = lambda f, accepted: f(F.when(F.col("accepted") == accepted, F.col("ratio")))

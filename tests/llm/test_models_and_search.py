@@ -120,6 +120,17 @@ def test_url_models_tell_spellings_apart(spark):
     assert {(r.page_id < 650, r.verdict) for r in found.collect()} == {(True, "allow"), (False, "block")}
 
 
+def test_url_models_keep_rare_spellings(spark):
+    draw = random.Random(11)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30)) for _ in range(3000)]
+    urls = spark.createDataFrame([(t, i % 2 == 0) for i, t in enumerate(texts)], "text string, accepted boolean")
+    model = url_filter.url_model(urls)
+    padded = ["\u0002" * 4 + t + "\u0003" for t in texts]
+    assert model.count() == len({p[end - n:end] for p in padded for end in range(5, len(p) + 1) for n in range(1, 6)}) > 100_000
+    few, all_ = ({r.text: r.ratio for r in url_filter.url_scores(urls, model, frequent=n).collect()} for n in (50, 1_000_000))
+    assert len(few) == 3000 and few == pytest.approx(all_)
+
+
 def test_archives_give_back_every_page(spark):
     inner = gzip.compress(b"WARX/1.1 not a record")
     html = ["a" * 1000, "a" * 1000, "a" * 999, "a" * 999, None, "", "é" * 500, "é" * 500, inner.decode("latin1") * 40, "b\r\n\r\nWARC/1.1\r\n" * 90]
