@@ -38,6 +38,13 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), PARTS, 2)
 
 
+def spelling_of(url: Column) -> Column:
+    """The whole URL, with A-Z lowered up to the end of its host, where case means nothing."""
+    url = F.coalesce(url, F.lit(""))
+    start = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    return F.concat(F.translate(start, UPPER, LOWER), F.substr(url, F.length(start) + 1))
+
+
 def first_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     """The longest rule that fits, as a struct of rule and verdict; null if none does."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -110,13 +117,13 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
     URLs that a rule covers get its verdict and are the examples for the others:
     four fifths train the models, and the threshold lies between the mean ratios
     of the other fifth's accepted and rejected URLs, nearer the one that spreads
-    less. URLs without `://` have an empty host and path. If the rules accept none or
+    less. URLs without `://` have an empty host and path, but are judged by their spelling, too. If the rules accept none or
     reject none, there is nothing to compare and the models allow all.
     """
     scratch = Scratch(pages.sparkSession, "urls")
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
-    rows = pages.select(F.col(id_col).alias("_id"), host.alias("host"), path.alias("path")).withColumns({
-        "_rule": first_rule(rules, F.col("host"), F.col("path")), "text": F.concat("host", "path")})
+    rows = pages.select(F.col(id_col).alias("_id"), host.alias("host"), path.alias("path"),
+                        spelling_of(F.col(url_col)).alias("text")).withColumn("_rule", first_rule(rules, F.col("host"), F.col("path")))
     known = rows.where(F.col("_rule").isNotNull()).select("text", (F.col("_rule.verdict") == "allow").alias("accepted")).distinct()
     fold = F.pmod(F.xxhash64("text"), F.lit(5))
     model = url_model(known.where(fold != 0), order)

@@ -120,6 +120,16 @@ def test_url_models_tell_spellings_apart(spark):
     assert {(r.page_id < 650, r.verdict) for r in found.collect()} == {(True, "allow"), (False, "block")}
 
 
+def test_url_models_see_queries_and_urls_without_scheme(spark):
+    draw = random.Random(12)
+    word = lambda letters: "".join(draw.choices(letters, k=12))
+    rows = [(i, f"http://a.org/?{word('abcde')}") for i in range(200)] + [(i, f"http://a.com/de/?{word('vwxyz')}") for i in range(200, 400)]
+    rows += [(400, f"http://a.net/?{word('abcde')}"), (401, f"http://a.net/?{word('vwxyz')}"), (402, word("abcde")), (403, word("vwxyz"))]
+    found = url_filter.filter_urls(spark.createDataFrame(rows, "page_id bigint, url string"), queries.URL_RULES).where("rule IS NULL")
+    ratio = {r.page_id: r.ratio for r in found.collect()}
+    assert ratio[400] > ratio[401] and ratio[402] > ratio[403]
+
+
 def test_url_models_keep_rare_spellings(spark):
     draw = random.Random(11)
     texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=30)) for _ in range(3000)]
