@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, language, mixing, packing, repeats, simhash, topk, toxicity, url_filter, warc
+from churnlens.llm import (exact_dedup, importance, language, manifest, mixing, packing, repeats, sharding, simhash, topk, toxicity,
+                           url_filter, warc)
 from churnlens.llm.scratch import fold_bucket
 
 SHINGLE_WORDS, MOST_BITS = 4, 4
@@ -108,3 +110,32 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often every document enters a mix that gives its source the words it is meant to have."""
     mixed = mixing.mix(table(spark, source_dir, "documents"), SOURCE_WEIGHTS, MIX_BUDGET, MOST_COPIES)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against a copy in which a third of the texts lost their capitals."""
+    docs = table(spark, source_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0,
+                     manifest.row_digest([*map(F.col, columns[:-1]), small]))
+    made = manifest.build_manifest(docs, columns, "doc_id", "lang", extra={"altered": altered})
+    return manifest.check_rows(made, F.coalesce("altered", F.unhex("leaf"))).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents dealt to 40 shards of nearly equal size in bytes, copies of a text together."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), F.xxhash64(text).alias("copies"))
+    dealt = sharding.shard_rows(rows, 40, F.col("size"), F.col("copies"))
+    return dealt.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    drawn = importance.resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"),
+                                percent=10, least_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
