@@ -1,15 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text becomes a TF-IDF vector over all words of the labelled examples and their
-beginnings. How surely a word's share differs between toxic and clean examples
-scales its weight, so chance words of long texts do not drown an insult, yet none is
-left out. One more entry holds the text's length, so one insult in a long text weighs
-little. The score is a vote of the nearest labelled examples by exact cosine, weighted
-by closeness and calibrated on the examples themselves, each judged by the others.
-
-Words that many examples share are compared as one matrix product for several texts
-at a time, rare ones through an inverted index. The cosines near the k-th best are then
-computed anew in double precision: the result equals a full scan.
+A text becomes a plain TF-IDF vector over the words of the labelled examples. Words that
+few examples use can't tell neighbours apart, so they share one entry. The score is a vote
+of the nearest labelled examples by exact cosine, weighted by closeness and calibrated on
+the examples themselves, each judged by the others; the nearest ones are the evidence.
+
+An inverted index finds the neighbours. Similar examples lie together in blocks, and for
+every word each block has the highest weight. Their sum bounds the cosines of a block, so
+after the most promising blocks, those that can't hold a nearer example are left out.
 """
 
 from __future__ import annotations
@@ -18,8 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -30,36 +27,27 @@ from pyspark.sql import functions as F
 from churnlens.llm.scratch import Scratch
 
 WORD = re.compile(r"[^\W\d_]+")
-STEM = 4
-LENGTH = 0
-TOGETHER = 64
-# More than single precision can be off in a cosine of two texts.
-ROUNDING = 2e-5
-
-SCORES = "{id} {type}, score double, predicted int, evidence array<bigint>"
+RARE = 0
+BLOCK = 64
+# More than the order of additions can change in a cosine.
+ROUNDING = 1e-9
 
 Vector = tuple[np.ndarray, np.ndarray]
 
 
-def term_names(word: str) -> tuple[str, ...]:
-    return (word, word[:STEM] + "*") if len(word) > STEM else (word,)
-
-
 def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
-def vector(words: list[str], vocabulary: dict[str, int], scale: np.ndarray) -> Vector:
-    """Sorted entries and their weights, of length 1. A text without words has only the entry for its length."""
+def vector(text: str | None, vocabulary: dict[str, int], idf: np.ndarray) -> Vector:
+    """Sorted entries and their weights, of length 1; a text without words has none."""
     counts: dict[int, int] = {}
-    for word, n in Counter(words).items():
-        for term in term_names(word):
-            if (i := vocabulary.get(term)) is not None:
-                counts[i] = counts.get(i, 0) + n
-    ids = np.array([LENGTH, *sorted(counts)], np.int32)
-    tf = np.array([1 + len(words), *(counts[i] for i in ids[1:].tolist())], float)
-    weights = (1 + np.log(tf)) * scale[ids]
-    return ids, (weights / np.sqrt((weights**2).sum())).astype(np.float32)
+    for word, n in Counter(words_of(text)).items():
+        at = vocabulary.get(word, RARE)
+        counts[at] = counts.get(at, 0) + n
+    ids = np.array(sorted(counts), np.int64)
+    weights = (1 + np.log([counts[i] for i in ids.tolist()])) * idf[ids]
+    return ids, weights / (np.sqrt((weights**2).sum()) or 1.0)
 
 
 def spans(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -67,136 +55,137 @@ def spans(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-class ExampleIndex:
-    """Unit vectors laid end to end, each beginning at its place in `starts`; `nearest` is exact."""
+def similar_together(vectors: list[Vector], n_terms: int) -> np.ndarray:
+    """An order in which similar vectors lie close: halves by their cosine to one of them, and so on."""
+    order, parts = np.arange(len(vectors)), [(0, len(vectors))]
+    while parts:
+        start, end = parts.pop()
+        if end - start <= BLOCK:
+            continue
+        pivot = np.zeros(n_terms)
+        ids, weights = vectors[order[start]]
+        pivot[ids] = weights
+        near = np.array([pivot[vectors[i][0]] @ vectors[i][1] for i in order[start:end]])
+        order[start:end] = order[start:end][np.argsort(-near, kind="stable")]
+        # Halves end where blocks do.
+        middle = start + -(-(end - start) // (2 * BLOCK)) * BLOCK
+        parts += [(start, middle), (middle, end)]
+    return order
+
+
+class BlockMaxIndex:
+    """Postings by word and block of examples, with the highest weight of each word in each block.
+
+    A word that more than `common` of the examples use has a weight for every
+    example instead, since nearly every block would have to be read for it.
+    """
+
+    def __init__(self, vectors: list[Vector], n_terms: int, block: int = BLOCK, common: float = 1 / 8):
+        self.n, self.n_blocks, self.block = len(vectors), -(-len(vectors) // block), block
+        self.order = similar_together(vectors, n_terms)
+        rows = np.repeat(np.arange(self.n), [len(vectors[i][0]) for i in self.order])
+        terms = np.concatenate([vectors[i][0] for i in self.order]) if self.n else np.zeros(0, np.int64)
+        weights = np.concatenate([vectors[i][1] for i in self.order]) if self.n else np.zeros(0)
 
-    def __init__(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, common: float = 1 / 64):
-        self.starts, self.terms, self.weights, self.n = starts, terms, weights, len(starts) - 1
-        rows = np.repeat(np.arange(self.n, dtype=np.int32), np.diff(starts))
         often = np.flatnonzero(np.bincount(terms, minlength=n_terms) > common * self.n)
-        self.column = np.full(n_terms, -1, np.int32)
-        self.column[often] = np.arange(len(often))
-        at = self.column[terms]
-        self.shared = np.zeros((len(often), self.n), np.float32)
-        self.shared[at[at >= 0], rows[at >= 0]] = weights[at >= 0]
-        rare = np.flatnonzero(at < 0)
-        rare = rare[np.argsort(terms[rare], kind="stable")]
-        self.rare_rows, self.rare_weights = rows[rare], weights[rare]
-        self.rare_starts = np.searchsorted(terms[rare], np.arange(n_terms + 1))
-        self.query = np.zeros(n_terms)
-
-    def cosines(self, rows: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        self.query[ids] = weights
-        sizes = self.starts[rows + 1] - self.starts[rows]
-        at = spans(self.starts[rows], sizes)
-        found = np.add.reduceat(self.query[self.terms[at]] * self.weights[at], np.cumsum(sizes) - sizes)
-        self.query[ids] = 0
-        return np.round(found, 12)
-
-    def nearest(self, vectors: list[Vector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each vector, rows of the k highest cosines and the cosines; ties go to the smaller row."""
+        self.whole = np.full(n_terms, -1)
+        self.whole[often] = np.arange(len(often))
+        at = self.whole[terms]
+        self.every = np.zeros((len(often), self.n))
+        self.every[at[at >= 0], rows[at >= 0]] = weights[at >= 0]
+
+        listed = np.flatnonzero(at < 0)
+        listed = listed[np.argsort(terms[listed], kind="stable")]
+        self.rows, self.weights = rows[listed], weights[listed]
+        cells = terms[listed] * self.n_blocks + self.rows // block
+        self.starts = np.searchsorted(cells, np.arange(n_terms * self.n_blocks + 1))
+        self.highest = np.zeros(n_terms * self.n_blocks)
+        np.maximum.at(self.highest, cells, self.weights)
+        self.highest = self.highest.reshape(n_terms, self.n_blocks)
+        self.blocks_read = 0
+
+    def add(self, scores: np.ndarray, ids: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
+        """Add what the listed words give the examples in `blocks` to their scores."""
+        self.blocks_read += len(blocks)
+        cells = (ids[:, None] * self.n_blocks + blocks).ravel()
+        first = self.starts[cells]
+        sizes = self.starts[cells + 1] - first
+        at = spans(first, sizes)
+        scores += np.bincount(self.rows[at], self.weights[at] * np.repeat(np.repeat(weights, len(blocks)), sizes), self.n)
+
+    def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Examples with the k highest cosines, and these; ties go to the example given first."""
         if not self.n:
-            yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in vectors)
-            return
-        shared = np.zeros((len(vectors), len(self.shared)), np.float32)
-        for i, (ids, weights) in enumerate(vectors):
-            at = self.column[ids]
-            shared[i, at[at >= 0]] = weights[at >= 0]
-        for (ids, weights), rough in zip(vectors, shared @ self.shared, strict=True):
-            first = self.rare_starts[ids]
-            sizes = self.rare_starts[ids + 1] - first
-            at = spans(first, sizes)
-            rough = rough + np.bincount(self.rare_rows[at], np.repeat(weights, sizes) * self.rare_weights[at], self.n)
-            least = np.partition(rough, -k)[-k] if self.n > k else -1.0
-            rows = np.flatnonzero(rough >= least - ROUNDING)
-            cosines = self.cosines(rows, ids, weights)
-            top = np.lexsort((rows, -cosines))[:k]
-            yield rows[top], cosines[top]
+            return np.zeros(0, np.int64), np.zeros(0)
+        whole = self.whole[query[0]]
+        scores = query[1][whole >= 0] @ self.every[whole[whole >= 0]]
+        ids, weights = query[0][whole < 0], query[1][whole < 0]
+        bounds = np.maximum.reduceat(scores, np.arange(0, self.n, self.block)) + weights @ self.highest[ids]
+        best_first = np.argsort(-bounds, kind="stable")
+        head = -(-2 * k // self.block)
+        self.add(scores, ids, weights, best_first[:head])
+        least = np.partition(scores, -k)[-k] if self.n > k else 0.0
+        rest = best_first[head:]
+        self.add(scores, ids, weights, rest[bounds[rest] >= least - ROUNDING])
+        scores = np.round(scores, 12)
+        chosen = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if self.n > k else np.arange(self.n)
+        rows = self.order[chosen]
+        top = np.lexsort((rows, -scores[chosen]))[:k]
+        return rows[top], scores[chosen][top]
 
 
 @dataclass
 class ToxicityModel:
-    """Everything a task needs to score texts; it grows with the labelled examples used."""
+    """Everything a task needs to score texts; its size is bounded by the number of examples."""
 
     vocabulary: dict[str, int]
-    scale: np.ndarray      # weight of each entry
-    starts: np.ndarray     # where each example's entries begin
-    terms: np.ndarray
-    weights: np.ndarray
+    idf: np.ndarray
+    index: BlockMaxIndex
     share: np.ndarray      # toxic share of the labels of each example's text
     count: np.ndarray      # how many different labels it has
     example_ids: list
-    steps: np.ndarray      # raw votes and
-    levels: np.ndarray     # the calibrated scores there
     k: int
+    steps: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))   # raw votes and
+    levels: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))  # the calibrated scores there
 
-    @cached_property
-    def index(self) -> ExampleIndex:
-        return ExampleIndex(self.starts, self.terms, self.weights, len(self.scale))
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name != "index"}
-
-    def vote(self, rows: np.ndarray, cosines: np.ndarray, leave: int | None = None, label: float = 0.0) -> float:
-        """Closeness-weighted toxic share of the neighbours; `leave` sets one label of an example aside."""
-        share, w = self.share[rows].copy(), 1 / (0.02 + 1 - np.minimum(cosines, 1))
+    def vote(self, rows: np.ndarray, cosines: np.ndarray, k: int, leave: int | None = None, label: float = 0.0) -> float:
+        """Closeness-weighted toxic share of the first k neighbours; `leave` sets one label of an example aside."""
+        share = self.share[rows]
         if leave is not None and (own := np.flatnonzero(rows == leave)).size:
-            n = self.count[leave]
-            share[own] = (share[own] * n - label) / max(n - 1, 1)
-            w[own] *= n > 1
-        return float((w * share).sum() / w.sum()) if w.sum() else 0.0
+            if self.count[leave] > 1:
+                share[own] = share[own] * 2 - label
+            else:
+                share, cosines = np.delete(share, own), np.delete(cosines, own)
+        w = cosines[:k]**2 + 1e-6
+        return float((w * share[:k]).sum() / w.sum()) if len(w) else 0.0
 
-    def judge(self, texts: list[str | None]) -> Iterator[tuple[float, list]]:
-        """Score and nearest examples of each text."""
-        for at in range(0, len(texts), TOGETHER):
-            made = [vector(words_of(t), self.vocabulary, self.scale) for t in texts[at:at + TOGETHER]]
-            for rows, cosines in self.index.nearest(made, self.k):
-                yield (float(np.interp(self.vote(rows, cosines), self.steps, self.levels)),
-                       [self.example_ids[i] for i in rows[:3]])
+    def judge(self, text: str | None) -> tuple[float, list]:
+        """Score and nearest examples of a text."""
+        rows, cosines = self.index.nearest(vector(text, self.vocabulary, self.idf), self.k)
+        return float(np.interp(self.vote(rows, cosines, self.k), self.steps, self.levels)), [self.example_ids[i] for i in rows[:3]]
 
 
-def isotonic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-decreasing fit of y on x: points to interpolate between."""
     pools: list[list[float]] = []
     for i in np.argsort(x, kind="stable"):
-        pools.append([x[i] * weight[i], y[i] * weight[i], weight[i]])
+        pools.append([x[i], y[i], 1])
         while len(pools) > 1 and pools[-2][1] / pools[-2][2] >= pools[-1][1] / pools[-1][2]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
     return np.array([p[0] / p[2] for p in pools]), np.array([p[1] / p[2] for p in pools])
 
 
-def term_scale(clean: np.ndarray, toxic: np.ndarray, n_clean: int, n_toxic: int) -> np.ndarray:
-    """IDF of each term, scaled by how surely its share differs between the classes (the log odds ratio against its error)."""
-    a, b, c, d = toxic + 0.5, n_toxic - toxic + 0.5, clean + 0.5, n_clean - clean + 0.5
-    sure = np.log(a * d / (b * c)) ** 2 / (1 / a + 1 / b + 1 / c + 1 / d)
-    return (np.log((1 + n_clean + n_toxic) / (1 + clean + toxic)) + 1) * (sure / (sure + 10)) ** 2
-
-
-def shingles(text: str, length: int = 5) -> set[tuple[str, ...]]:
-    words = text.lower().split()
-    return {tuple(words[i:i + length]) for i in range(max(1, len(words) - length + 1))}
-
-
-def mark_near_copies(group: pa.Table) -> pa.Table:
-    """Marks texts that share 0.8 of their five-word runs with an unmarked one of a smaller id."""
-    group, kept, marks = group.sort_by("id"), [], []
-    for text in group["text"].to_pylist():
-        own = shingles(text)
-        marks.append(any(len(own & other) >= 0.8 * len(own | other) for other in kept))
-        if not marks[-1]:
-            kept.append(own)
-    return group.select(["text", "least", "most"]).append_column("near_copy", pa.array(marks, pa.bool_()))
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                 max_examples: int = 20_000, k: int = 15, max_judged: int = 5_000) -> ToxicityModel:
+                 max_examples: int = 3_000, voters: tuple[int, ...] = (10, 15, 25, 40, 60), least_share: float = 0.01,
+                 least_examples: int = 8) -> ToxicityModel:
     """Fit on the documents that `labels` marks 0 or 1; other labels are left out.
 
     `max_examples` bounds the labels used: beyond it, they are taken by a hash of
     their id, about that many. Equal texts are one example, with all labels they
-    have. `max_judged` bounds the examples that the calibration judges by their
-    neighbours.
+    have. A word has an entry of its own if at least `least_share` of the examples
+    and `least_examples` use it. Of the numbers of neighbours in `voters`, the one
+    that judges the examples best is taken.
     """
     spark = docs.sparkSession
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -208,60 +197,48 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         texts.join(F.broadcast(known), "id").groupBy(F.xxhash64("text").alias("h")).agg(
             F.min("id").alias("id"), F.first("text").alias("text"),
             F.min("label").alias("least"), F.max("label").alias("most")).drop("h"), "examples")
+    n = examples.count()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
+        used: Counter[str] = Counter()
         for batch in batches:
-            for text, near_copy, *found in zip(*(batch[c].to_pylist() for c in ("text", "near_copy", "least", "most")), strict=True):
-                terms = {"", *(t for w in set(words_of(text)) for t in term_names(w))}
-                for label in set(found):
-                    counts[label].update(dict.fromkeys(terms, int(not near_copy)))
-        names = list(counts[0].keys() | counts[1].keys())
-        yield pa.RecordBatch.from_pydict({
-            "term": pa.array(names, pa.string()), "clean": pa.array([counts[0][t] for t in names], pa.int64()),
-            "toxic": pa.array([counts[1][t] for t in names], pa.int64())})
-
-    # Near-copies with the same labels count once, or their chance words would look telling.
-    words = F.split(F.lower("text"), r"\s+")
-    least = [F.array_min(F.transform(words, lambda w, seed=seed: F.xxhash64(w, F.lit(seed)))).alias(f"least{seed}") for seed in (0, 1)]
-    marked = (examples.select("*", *least).groupBy("least0", "least1", "least", "most")
-              .applyInArrow(mark_near_copies, "text string, least int, most int, near_copy boolean"))
-    counted = (marked.mapInArrow(count, "term string, clean bigint, toxic bigint")
-               .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().sort_by("term"))
-    clean, toxic = counted["clean"].to_numpy(), counted["toxic"].to_numpy()
-    # The empty term sorts first and counts the examples themselves; its entry is that of the length.
-    scale = np.array([1.0, *(term_scale(clean[1:], toxic[1:], clean[0], toxic[0]) if len(clean) else [])])
-    vocabulary = {term: i for i, term in enumerate(counted["term"].to_pylist()) if term}
-    shipped = spark.sparkContext.broadcast((vocabulary, scale))
+            for text in batch["text"].to_pylist():
+                used.update(set(words_of(text)))
+        yield pa.RecordBatch.from_pydict({"word": pa.array(used.keys(), pa.string()), "n": pa.array(used.values(), pa.int64())})
+
+    used = (examples.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= max(least_examples, least_share * n)).toArrow().sort_by("word"))
+    vocabulary = {word: i + 1 for i, word in enumerate(used["word"].to_pylist())}
+    # Nearly every text has rare words.
+    idf = np.log(1 + n / np.concatenate([[max(n, 1)], used["n"].to_numpy()]))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [vector(words_of(t), *shipped.value) for t in batch["text"].to_pylist()]
+            made = [vector(t, vocabulary, idf) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["least"], batch["most"], pa.array([i for i, _ in made], pa.list_(pa.int32())),
-                 pa.array([w for _, w in made], pa.list_(pa.float32()))], ["id", "least", "most", "ids", "weights"])
+                [batch["id"], batch["least"], batch["most"], pa.array([i for i, _ in made], pa.list_(pa.int64())),
+                 pa.array([w for _, w in made], pa.list_(pa.float64()))], ["id", "least", "most", "ids", "weights"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    table = (examples.mapInArrow(vectors, f"id {id_type}, least int, most int, ids array<int>, weights array<float>")
+    table = (examples.mapInArrow(vectors, f"id {id_type}, least int, most int, ids array<bigint>, weights array<double>")
              .toArrow().sort_by("id").combine_chunks())
-    shipped.unpersist()
+    ends = np.cumsum(pc.list_value_length(table["ids"]).to_numpy())[:-1]
+    made = list(zip(*(np.split(pc.list_flatten(table[c]).to_numpy(), ends) for c in ("ids", "weights")), strict=True))[:table.num_rows]
     least, most = table["least"].to_numpy(), table["most"].to_numpy()
-    model = ToxicityModel(
-        vocabulary, scale, np.concatenate([[0], np.cumsum(pc.list_value_length(table["ids"]).to_numpy())]).astype(np.int64),
-        pc.list_flatten(table["ids"]).to_numpy(), pc.list_flatten(table["weights"]).to_numpy(),
-        (least + most) / 2, 1 + (most - least), table["id"].to_pylist(), np.array([0.0, 1.0]), np.array([0.0, 1.0]), k)
-    raw, truth = [], []
-    judged = np.random.default_rng(0).permutation(len(least))[:max_judged]
-    for at in range(0, len(judged), TOGETHER):
-        part = judged[at:at + TOGETHER]
-        own = [slice(model.starts[i], model.starts[i + 1]) for i in part]
-        found = model.index.nearest([(model.terms[s], model.weights[s]) for s in own], k + 1)
-        for i, (rows, cosines) in zip(part, found, strict=True):
-            for label in {least[i], most[i]}:
-                raw.append(model.vote(rows, cosines, leave=i, label=label))
-                truth.append(label)
-    if raw:
-        model.steps, model.levels = isotonic(np.array(raw), np.array(truth, float), np.ones(len(raw)))
+    model = ToxicityModel(vocabulary, idf, BlockMaxIndex(made, len(idf)), (least + most) / 2, 1 + (most - least),
+                          table["id"].to_pylist(), min(voters))
+    votes, truth = [], []
+    for i, own in enumerate(made):
+        rows, cosines = model.index.nearest(own, max(voters) + 1)
+        for label in {least[i], most[i]}:
+            votes.append([model.vote(rows, cosines, k, leave=i, label=label) for k in voters])
+            truth.append(float(label))
+    error = math.inf
+    for k, raw in zip(voters, np.array(votes).T, strict=False):
+        steps, levels = isotonic(raw, np.array(truth))
+        missed = ((np.interp(raw, steps, levels) - truth)**2).mean()
+        if missed < error:
+            error, model.k, model.steps, model.levels = missed, k, steps, levels
     return model
 
 
@@ -271,18 +248,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Null and empty texts get the score of a text without words. Other columns are not read.
     """
     model = docs.sparkSession.sparkContext.broadcast(model)
+    # Of the examples' ids, which the model holds; they may be of another type than these documents'.
+    example_type = pa.array(model.value.example_ids).type if model.value.example_ids else pa.int64()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(model.value.judge(batch[1].to_pylist()))
+            found = [model.value.judge(text) for text in batch[1].to_pylist()]
             scores = np.array([s for s, _ in found], float)
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)),
-                 pa.array([e for _, e in found], pa.list_(pa.int64()))], [id_col, "score", "predicted", "evidence"])
+                 pa.array([e for _, e in found], pa.list_(example_type))], [id_col, "score", "predicted", "evidence"])
 
     kind = docs.schema[id_col].dataType.simpleString()
+    evidence = "string" if pa.types.is_string(example_type) else "bigint"
     return (docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(score, SCORES.format(id=f"`{id_col}`", type=kind)))
+            .mapInArrow(score, f"`{id_col}` {kind}, score double, predicted int, evidence array<{evidence}>"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -292,6 +272,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") ->
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([score < 0.5 for score, _ in model.value.judge(batch.column(at).to_pylist())], pa.bool_()))
+            yield batch.filter(pa.array([model.value.judge(t)[0] < 0.5 for t in batch.column(at).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -54,22 +54,58 @@ def test_toxicity_of_odd_rows(spark, odd_docs):
 
 
 def test_pruned_neighbours_equal_a_full_scan():
+    """Texts of five languages that share a few words; many ties."""
     draw = np.random.default_rng(6)
     made = []
-    for _ in range(500):
-        ids = tuple(sorted(draw.choice(40, draw.integers(1, 6), replace=False).tolist()))
-        w = draw.random(len(ids)) + 0.1
+    for i in range(1500):
+        ids = np.unique(np.concatenate([draw.integers(0, 4, 2), 4 + 60 * (i % 5) + draw.integers(0, 60, draw.integers(1, 6))]))
+        w = draw.integers(1, 4, len(ids)).astype(float)
         made.append((ids, w / np.sqrt((w**2).sum())))
-    dense = np.zeros((500, 40))
+    dense = np.zeros((1500, 304))
     for i, (ids, w) in enumerate(made):
-        dense[i, list(ids)] = w
-    starts = np.cumsum([0, *(len(ids) for ids, _ in made)])
-    index = toxicity.ExampleIndex(starts, np.concatenate([i for i, _ in made]), np.concatenate([w for _, w in made]), 40, common=0.09)
-    assert 0 < len(index.shared) < 40
-    for i, (rows, found) in zip(range(0, 500, 9), index.nearest([(np.array(ids), w) for ids, w in made[::9]], 10), strict=True):
+        dense[i, ids] = w
+    index = toxicity.BlockMaxIndex(made, 304, block=16)
+    assert 0 < len(index.every) < 304
+    queries_at = range(0, 1500, 9)
+    for i in queries_at:
+        rows, found = index.nearest(made[i], 10)
         cosines = np.round(dense @ dense[i], 12)
         assert found == pytest.approx(np.sort(cosines)[::-1][:10])
-        assert rows.tolist() == np.lexsort((np.arange(500), -cosines))[:10].tolist()
+        assert rows.tolist() == np.lexsort((np.arange(1500), -cosines))[:10].tolist()
+    assert index.blocks_read < 0.5 * index.n_blocks * len(queries_at)
+
+
+def test_toxicity_scores_equal_a_plain_computation(spark, docs_of):
+    """Score, evidence and calibration from dense TF-IDF vectors of every word; the texts are made up for the test."""
+    draw = random.Random(13)
+    words = ["".join(draw.choices("aeioulnrst", k=5)) for _ in range(30)]
+    texts = [" ".join(draw.choices(words, k=12) + ["scum"] * (i % 3 == 0)) for i in range(90)]
+    docs = docs_of(*enumerate(texts))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, voters=(5,))
+    counts = np.array([[t.split().count(w) for w in [*words, "scum"]] for t in texts], float)
+    used = (counts[:60] > 0).sum(0)
+    vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * np.log(1 + 60 / used)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    toxic = np.arange(60) % 3 == 0
+
+    def vote(i, leave=False):
+        cosines = np.round(vectors[:60] @ vectors[i], 12)
+        near = [j for j in np.lexsort((np.arange(60), -cosines)) if not (leave and j == i)][:5]
+        weights = cosines[near]**2 + 1e-6
+        return (weights * toxic[near]).sum() / weights.sum(), near[:3]
+
+    steps, levels = toxicity.isotonic(np.array([vote(i, leave=True)[0] for i in range(60)]), toxic.astype(float))
+    for r in toxicity.score_toxicity(docs, model).collect():
+        raw, near = vote(r.doc_id)
+        assert r.score == pytest.approx(np.interp(raw, steps, levels)) and r.evidence == near
+
+
+def test_examples_may_have_text_ids(spark):
+    docs = spark.createDataFrame([(f"d{i}", "some words here" if i % 2 else "other words there") for i in range(20)], "doc_id string, text string")
+    labels = spark.createDataFrame([(f"d{i}", i % 2) for i in range(20)], "doc_id string, toxic int")
+    rows = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, voters=(3,))).collect()
+    assert len(rows) == 20 and all(e.startswith("d") for r in rows for e in r.evidence)
 
 
 def test_toxicity_where_most_examples_are_toxic(spark, docs_of):
@@ -85,16 +121,13 @@ def test_toxicity_where_most_examples_are_toxic(spark, docs_of):
     assert len(kept & {i for i in range(300, 400) if i % 5 < 3}) <= 6
 
 
-def test_only_near_copies_with_the_same_label_count_once(spark, docs_of):
-    """All texts share most of their words, in another order each; the last two are near-copies of the first, one with its label."""
-    draw, words = random.Random(10), [f"{a}{b}x" for a in "abcdefghij" for b in "klmnopqrst"]
-    texts = [" ".join([*draw.sample(words, 100), f"own{'abcdefghijklmnopqrst'[i]}"]) for i in range(20)]
-    texts += [texts[0] + " more", texts[0] + " other"]
-    labels = spark.createDataFrame([(i, int(i % 2 == 1)) for i in range(20)] + [(20, 1), (21, 0)], "doc_id bigint, toxic int")
-    model = toxicity.fit_toxicity(docs_of(*enumerate(texts)), labels)
-    assert {w for t in texts for w in t.split()} <= set(model.vocabulary)
-    every = toxicity.term_scale(np.array([10]), np.array([11]), 10, 11)[0]
-    assert model.scale[model.vocabulary["akx"]] == pytest.approx(every)
+def test_every_word_of_the_examples_counts(spark, docs_of):
+    """Words that one example uses share an entry; all others have their own, whatever the labels say of them."""
+    texts = [f"common {'even' if i % 2 == 0 else 'odd'} only{'abcdefghijklmnopqrst'[i]}" for i in range(20)]
+    labels = spark.createDataFrame([(i, int(i < 10)) for i in range(20)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity(docs_of(*enumerate(texts)), labels, least_examples=2)
+    assert set(model.vocabulary) == {"common", "even", "odd"}
+    assert toxicity.vector("odd onlya onlyb", model.vocabulary, model.idf)[0].tolist() == [toxicity.RARE, model.vocabulary["odd"]]
 
 
 def test_url_parts_and_rules(spark):
