@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "describe_tables": store_jobs.describe_tables,
     "delete_customers": store_jobs.delete_customers,
     "lookup_customers": store_jobs.lookup_customers,
+    "refresh_retention_store": store_jobs.refresh_retention_store,
     "customer_summary": feature_jobs.customer_summary,
     "transaction_summary": feature_jobs.transaction_summary,
     "support_summary": feature_jobs.support_summary,
@@ -34,6 +35,7 @@ JOBS: dict[str, Job] = {
     "features_visual": feature_jobs.features_visual,
     "features_core": feature_jobs.features_core,
     "composite_scores": feature_jobs.composite_scores,
+    "monthly_feature_snapshots": feature_jobs.monthly_feature_snapshots,
     "rolling_avg_amount": feature_jobs.rolling_avg_amount,
     "value_tier": feature_jobs.value_tier,
     "net_charges": feature_jobs.net_charges,
@@ -91,6 +93,9 @@ JOBS: dict[str, Job] = {
     "high_latency_alert": monitor_jobs.high_latency_alert,
     "model_alerts": monitor_jobs.model_alerts,
     "score_drift": monitor_jobs.score_drift,
+    "evaluate_served_predictions": monitor_jobs.evaluate_served_predictions,
+    "revenue_at_risk": monitor_jobs.revenue_at_risk,
+    "campaign_value": monitor_jobs.campaign_value,
     "train_churn_model_visual": model_jobs.train_churn_model_visual,
     "train_churn_model_sql": model_jobs.train_churn_model_sql,
     "train_churn_model_tuned": model_jobs.train_churn_model_tuned,
@@ -99,6 +104,7 @@ JOBS: dict[str, Job] = {
     "train_boosted": model_jobs.train_boosted,
     "cross_validate": model_jobs.cross_validate,
     "score_customers": model_jobs.score_customers,
+    "score_customers_sql": model_jobs.score_customers_sql,
     "explain_customers": model_jobs.explain_customers,
     "linear_attributions": model_jobs.linear_attributions,
     "tree_attributions": model_jobs.tree_attributions,

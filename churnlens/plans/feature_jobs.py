@@ -6,11 +6,12 @@ Every job takes ``(spark, source_dir)``; the reference date defaults to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from churnlens.functions.columns import DEFAULT_AS_OF
-from churnlens.operators import features as feat
-from churnlens.sources.tables import (customers_latest, labels_distinct, requests_distinct,
+from churnlens.operators import features as feat, snapshots
+from churnlens.sources.tables import (customers_latest, labels_distinct, read_table, requests_distinct,
                                       tickets_latest, transactions_distinct)
 
 
@@ -97,3 +98,14 @@ def enrich_labels(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def customer_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return feat.customer_activity(*_four(spark, source_dir))
+
+
+def monthly_feature_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A training history without leaks: every month's features hold only what was known then."""
+    tickets = read_table(spark, source_dir, "support_tickets").select("ticket_id", "customer_id", "created_date", "issue_category", "updated_at")
+    as_recorded = Window.partitionBy("ticket_id").orderBy(F.col("updated_at").asc_nulls_first())
+    return snapshots.monthly_feature_snapshots(
+        customers_latest(spark, source_dir),
+        transactions_distinct(spark, source_dir, ["transaction_id", "customer_id", "transaction_date", "amount", "status", "created_at"]),
+        tickets.withColumn("_n", F.row_number().over(as_recorded)).filter(F.col("_n") == 1),
+        labels_distinct(spark, source_dir, ["customer_id", "is_churned", "churn_date"]))

@@ -390,3 +390,9 @@ def score_requests(spark: SparkSession, bundle: mdl.Bundle, checked: DataFrame)
     return j.select("request_id", "customer_id", "churn_probability", "will_churn", "confidence",
                     F.when(p.isNotNull(), attr.risk_level(p)).alias("risk_level"), "errors")
 
+
+def score_customers_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer scored with the saved sql-profile model and the preparation saved with it."""
+    bundle = ensure_bundle(spark, source_dir, "sql")
+    scored = score_frame(bundle, feature_jobs.features_sql(spark, source_dir))
+    return scored.select("customer_id", "churn_probability", "will_churn", "confidence")

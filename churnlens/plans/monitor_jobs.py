@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import alerts, monitoring as mon, throttle
-from churnlens.sources.tables import distinct_by, read_table
+from churnlens.operators import alerts, monitoring as mon, served, throttle
+from churnlens.sources.tables import customers_latest, distinct_by, labels_distinct, read_table
 
 
 def predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,3 +100,18 @@ def model_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_drift(spark: SparkSession, source_dir: str, bins: int = 10) -> DataFrame:
     """Logged probability distribution per model version, with its stability index."""
     return mon.score_drift(predictions(spark, source_dir), bins)
+
+
+def evaluate_served_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How accurate each model version was, by the outcomes reported since."""
+    return served.evaluate_served_predictions(predictions(spark, source_dir), feedback(spark, source_dir))
+
+
+def revenue_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the monthly revenue that churn is expected to cost comes from."""
+    return served.revenue_at_risk(customers_latest(spark, source_dir), predictions(spark, source_dir))
+
+
+def campaign_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From which churn probability on contacting customers pays most."""
+    return served.campaign_value(predictions(spark, source_dir), labels_distinct(spark, source_dir))

@@ -46,15 +46,45 @@ def closed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
             .filter(F.col("account_status") == "Closed").select("customer_id"))
 
 
-def delete_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Erase the closed accounts and every row that refers to them, and publish what is left."""
+def erase_published(spark: SparkSession, source_dir: str, ids: DataFrame) -> DataFrame | None:
+    """Publish the current store without some customers; counts per table, None where no store is published."""
+    current = published_store(spark, source_dir)
+    if current is None:
+        return None
     target = new_run_dir(spark, "store", source_dir)
-    tables = {t: read_table(spark, source_dir, t) for t in STORE_TABLES}
-    counts = store.erase_customers(tables, closed_customers(spark, source_dir), target)
+    counts = store.erase_customers({t: read_table(spark, current, t) for t in STORE_TABLES}, ids, target)
     store.publish(spark, kind_dir(spark, "store", source_dir), target)
     return counts
 
 
+def delete_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the closed accounts and every row that refers to them, from the source tables and from the published store.
+
+    The source tables are written anew to a folder of their own. The store loses the
+    same customers and nothing else, so rows that a load turned away stay out.
+    """
+    ids = closed_customers(spark, source_dir)
+    erase_published(spark, source_dir, ids)
+    tables = {t: read_table(spark, source_dir, t) for t in STORE_TABLES}
+    return store.erase_customers(tables, ids, new_run_dir(spark, "erased", source_dir))
+
+
+def refresh_retention_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and publish the store, erase the accounts closed in it, and count what every later job reads.
+
+    A load or an erasure whose counts don't agree raises before it publishes,
+    so the version before it stays current.
+    """
+    loaded = {r["table_name"]: r["rows_loaded"] for r in load_source_tables(spark, source_dir).collect()}
+    closed = closed_customers(spark, published_store(spark, source_dir))
+    erased = {r["table_name"]: r["rows_deleted"] for r in erase_published(spark, source_dir, closed).collect()}
+    current = published_store(spark, source_dir)
+    counts = [read_table(spark, current, t).agg(F.count(F.lit(1)), F.count_distinct("customer_id")).first() for t in STORE_TABLES]
+    return spark.createDataFrame(
+        [(t, loaded[t], erased[t], *n) for t, n in zip(STORE_TABLES, counts, strict=True)],
+        "table_name string, rows_loaded bigint, rows_erased bigint, rows_current bigint, customers_current bigint")
+
+
 def lookup_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """RFM rows (ranked over all customers first) for the customers named in requests."""
     ids = (read_table(spark, source_dir, "score_requests")
