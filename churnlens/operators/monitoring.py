@@ -135,9 +135,6 @@ def feedback_accuracy(feedback: DataFrame, seconds: int = 3600) -> DataFrame:
 # Clients and keys
 # ---------------------------------------------------------------------------
 
-KEY_TABLE_BROADCAST_LIMIT = 1_000_000
-
-
 def client_id() -> Column:
     """First forwarded address, else real IP, else peer address, else unknown."""
     fwd, real, peer = F.col("forwarded_for"), F.col("real_ip"), F.col("peer_ip")
@@ -153,15 +150,12 @@ def resolve_clients(requests: DataFrame, api_keys: DataFrame) -> DataFrame:
 
     The key table is folded to one row per key with its versions sorted by
     issue time; each request picks the latest version issued at or before
-    it with array functions, so the request log is never shuffled. The
-    folded table is broadcast only when its row count is under
-    ``KEY_TABLE_BROADCAST_LIMIT``; a larger one is joined by key instead.
+    it with array functions. Spark broadcasts the folded table while it is
+    small, so the request log is not shuffled.
     """
     versions = api_keys.groupBy("api_key").agg(
         F.array_sort(F.collect_list(F.struct("issued_at", "tier", "is_blocked"))).alias("_versions"))
-    small = api_keys.limit(KEY_TABLE_BROADCAST_LIMIT + 1).count() <= KEY_TABLE_BROADCAST_LIMIT
-    side = F.broadcast(versions) if small else versions
-    j = requests.join(side, "api_key", "left")
+    j = requests.join(versions, "api_key", "left")
     usable = F.filter(F.coalesce(F.col("_versions"), F.array().cast(versions.schema["_versions"].dataType)),
                       lambda v: v["issued_at"] <= F.col("logged_at"))
     chosen = F.when(F.size(usable) > 0, F.element_at(usable, -1))

@@ -1,13 +1,13 @@
 """Per-client rate limiting replayed over the request log.
 
 Admission depends on earlier admissions, so each client's requests are
-judged in order (logged_at, then request_id). Rows are hash-partitioned by
-client and sorted within each partition; ``mapInPandas`` then streams the
-sorted Arrow batches and keeps only the current client's limiter state: the
-admitted times inside the trailing window (at most ``limit`` of them) or a
-token balance. Memory per task is bounded by the batch size and the limit,
-however many requests one client sends; a busy client costs time in its
-task, which is inherent to a sequential definition.
+judged in order (logged_at, then request_id). But once a client has been idle
+for long enough, its window is empty and its bucket full, as if it had never
+sent anything. Requests are cut there into busy spells, and the spells of one
+client are judged in parallel. ``mapInPandas`` streams them in order and keeps
+only the current limiter state: the admitted times inside the trailing window
+(at most ``limit`` of them) or a token balance. Memory per task is bounded by
+the batch size and the limit, however many requests one client sends.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Quotas per tier: requests per minute, per hour, and burst size.
@@ -66,13 +66,26 @@ class TokenBucket:
         return allowed, self.tokens
 
 
-def _ordered(requests: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows hash-partitioned by client and sorted for a sequential replay."""
-    base = requests.select("request_id", "client_id",
-                           F.unix_micros("logged_at").alias("_t"), *cols)
-    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (base.repartition(n, "client_id")
-                .sortWithinPartitions("client_id", "_t", "request_id"))
+def _ordered(requests: DataFrame, cols: list[str], idle_us: int) -> DataFrame:
+    """Rows dealt by client and busy spell (``_spell``) and sorted for a sequential replay.
+
+    A spell ends where no request follows for more than ``idle_us``. To find the
+    spells, a client's requests are first folded to one row per interval of
+    that length, inside which no such pause fits. ``_first`` is the client's
+    first request, with ``cols``.
+    """
+    base = requests.select("request_id", "client_id", F.unix_micros("logged_at").alias("_t"), *cols)
+    interval = F.floor(F.col("_t") / idle_us)
+    busy = base.groupBy("client_id", interval.alias("_interval")).agg(
+        F.min("_t").alias("_from"), F.max("_t").alias("_to"), F.min(F.struct("_t", "request_id", *cols)).alias("_first"))
+    of_client = Window.partitionBy("client_id").orderBy("_interval")
+    paused = F.col("_from") - F.lag("_to").over(of_client) > idle_us
+    spells = busy.withColumn("_start", F.when(paused, 1).otherwise(0)).select(
+        F.col("client_id").alias("_client"), "_interval", F.sum("_start").over(of_client).alias("_spell"),
+        F.first("_first").over(of_client).alias("_first"))
+    return (base.join(spells, (F.col("client_id") == F.col("_client")) & (interval == F.col("_interval")))
+                .select(*base.columns, "_spell", "_first").repartition("client_id", "_spell")
+                .sortWithinPartitions("client_id", "_spell", "_t", "request_id"))
 
 
 def throttle_window(requests: DataFrame, limit: int = 60, seconds: int = 60) -> DataFrame:
@@ -83,16 +96,16 @@ def throttle_window(requests: DataFrame, limit: int = 60, seconds: int = 60) ->
     window_us = seconds * 1_000_000
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client, lim = None, None
+        spell, lim = None, None
         for pdf in batches:
             n = len(pdf)
             allowed = np.zeros(n, dtype=bool)
             remaining = np.zeros(n, dtype=np.int32)
             reset = np.zeros(n, dtype=np.int64)
             has_reset = np.zeros(n, dtype=bool)
-            for i, (c, t) in enumerate(zip(pdf["client_id"].to_numpy(), pdf["_t"].to_numpy())):
-                if c != client:
-                    client, lim = c, SlidingWindow(limit, window_us)
+            for i, (*s, t) in enumerate(zip(pdf["client_id"], pdf["_spell"], pdf["_t"])):
+                if s != spell:
+                    spell, lim = s, SlidingWindow(limit, window_us)
                 a, r, z = lim.offer(int(t))
                 allowed[i], remaining[i] = a, r
                 if z is not None:
@@ -105,7 +118,7 @@ def throttle_window(requests: DataFrame, limit: int = 60, seconds: int = 60) ->
                 "_reset": reset_at.to_numpy()})
 
     schema = "request_id string, client_id string, _t long, allowed boolean, remaining int, _reset long"
-    out = _ordered(requests, []).mapInPandas(replay, schema)
+    out = _ordered(requests, [], window_us).drop("_first").mapInPandas(replay, schema)
     return out.select("request_id", "client_id", F.timestamp_micros("_t").alias("logged_at"),
                       "allowed", "remaining", F.timestamp_micros("_reset").alias("reset_at"))
 
@@ -114,20 +127,22 @@ def throttle_bucket(requests: DataFrame, capacity: float = 10, rate: float = 1.0
     """Token-bucket decision and balance after it per request."""
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client, bucket = None, None
+        spell, bucket = None, None
         for pdf in batches:
             n = len(pdf)
             allowed = np.zeros(n, dtype=bool)
             tokens = np.zeros(n, dtype=np.float64)
-            for i, (c, t) in enumerate(zip(pdf["client_id"].to_numpy(), pdf["_t"].to_numpy())):
-                if c != client:
-                    client, bucket = c, TokenBucket(capacity, rate)
+            for i, (*s, t) in enumerate(zip(pdf["client_id"], pdf["_spell"], pdf["_t"])):
+                if s != spell:
+                    spell, bucket = s, TokenBucket(capacity, rate)
                 allowed[i], tokens[i] = bucket.offer(int(t))
             yield pd.DataFrame({"request_id": pdf["request_id"], "client_id": pdf["client_id"],
                                 "_t": pdf["_t"], "allowed": allowed, "tokens_after": tokens})
 
     schema = "request_id string, client_id string, _t long, allowed boolean, tokens_after double"
-    out = _ordered(requests, []).mapInPandas(replay, schema)
+    # Without a refill no pause ever fills the bucket again.
+    full_again = int(capacity / rate * 1e6) + 1 if rate > 0 else 1 << 60
+    out = _ordered(requests, [], full_again).drop("_first").mapInPandas(replay, schema)
     return out.select("request_id", "client_id", F.timestamp_micros("_t").alias("logged_at"),
                       "allowed", "tokens_after")
 
@@ -142,7 +157,7 @@ def quota_audit(requests: DataFrame, limits: dict[str, tuple[int, int, int]] = T
     default = limits.get("free")
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = None
+        spell = None
         tier = None
         minute = hour = burst = None
         for pdf in batches:
@@ -152,10 +167,10 @@ def quota_audit(requests: DataFrame, limits: dict[str, tuple[int, int, int]] = T
             h_ok = np.zeros(n, dtype=bool)
             b_ok = np.zeros(n, dtype=bool)
             blocked = pdf["blocked"].to_numpy(dtype=bool)
-            tiers = pdf["tier"].to_numpy()
-            for i, (c, t) in enumerate(zip(pdf["client_id"].to_numpy(), pdf["_t"].to_numpy())):
-                if c != client:
-                    client, tier = c, tiers[i]
+            tiers = pdf["first_tier"].to_numpy()
+            for i, (*s, t) in enumerate(zip(pdf["client_id"], pdf["_spell"], pdf["_t"])):
+                if s != spell:
+                    spell, tier = s, tiers[i]
                     per_min, per_hour, size = limits.get(tier, default)
                     minute = SlidingWindow(per_min, 60_000_000)
                     hour = SlidingWindow(per_hour, 3_600_000_000)
@@ -173,4 +188,6 @@ def quota_audit(requests: DataFrame, limits: dict[str, tuple[int, int, int]] = T
 
     schema = ("request_id string, client_id string, tier string, blocked boolean, "
               "minute_ok boolean, hour_ok boolean, burst_ok boolean, allowed boolean")
-    return _ordered(requests, ["tier", "blocked"]).mapInPandas(replay, schema)
+    idle = max(3_600_000_000, *(int(size / per_min * 60e6) + 1 for per_min, _, size in limits.values()))
+    rows = _ordered(requests, ["tier", "blocked"], idle).withColumn("first_tier", F.col("_first.tier")).drop("_first")
+    return rows.mapInPandas(replay, schema)

@@ -19,7 +19,7 @@ from churnlens.operators import attributions as attr
 from churnlens.operators.features import CATEGORICAL, CORE_FEATURES, PROFILE_FEATURES
 from churnlens.operators.prep import align_long
 from churnlens.operators.quality import validate_features
-from churnlens.plans import feature_jobs
+from churnlens.plans import boosting_search, feature_jobs
 from churnlens.plans import models as mdl
 from churnlens.session import new_run_dir
 from churnlens.sources.tables import requests_distinct
@@ -154,67 +154,44 @@ def train_churn_model_sql(spark: SparkSession, source_dir: str) -> DataFrame:
                                  "cv_auc_mean double, cv_auc_std double, is_best boolean")
 
 
-def train_churn_model_tuned(spark: SparkSession, source_dir: str, parallelism: int = 16) -> DataFrame:
-    """Five baselines on the core profile; the best is grid-searched on 5-fold AUC and refitted."""
+def best_params(candidate: mdl.Candidate, rows: DataFrame, parallelism: int = 4) -> dict:
+    """The point of the candidate's grid with the highest mean AUC over the folds of the training rows."""
+    grid = mdl.TUNING_GRIDS[candidate.family]
+    if candidate.family == "boosted":
+        return json.loads(boosting_search.search(rows.filter(F.col("split") == "train"), grid).first()["params"])
+
+    def mean_auc(params: dict) -> float:
+        return mdl.cv_summary(mdl.cross_validate(mdl.Candidate(candidate.name, candidate.family, params), rows))[0] or -1.0
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        means = list(pool.map(mean_auc, grid))
+    return grid[means.index(max(means))]
+
+
+def train_churn_model_tuned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five baselines on the core profile; the best is grid-searched on 5-fold AUC and refitted.
+
+    Should the grid's best point be clearly worse in cross-validation than the
+    baseline's own settings, these are kept.
+    """
     profile = feature_jobs.features_core(spark, source_dir)
     prepared = mdl.prepare_onehot(profile, CORE_NUMERIC, CATEGORICAL)
     cands = [mdl.LOGISTIC, mdl.Candidate("random_forest", "forest", {"numTrees": 100, "maxDepth": 30}),
              mdl.GRADIENT_BOOSTING_3, mdl.BOOSTED_DEEP, mdl.BOOSTED_LIGHT]
-    out, best_row = [], None
-    results = mdl.fit_with_folds(cands, prepared.rows)
-    for cand in cands:
-        model, folds = results[cand.name]
-        m = mdl.evaluate(model, prepared.rows.filter(F.col("split") == "test"))
-        mean, std = mdl.cv_summary(folds)
-        row = (cand.name, "baseline", m["auc"], mean, std, json.dumps(cand.params, sort_keys=True))
-        out.append(row)
-        if best_row is None or (m["auc"] or -1) > (best_row[1][2] or -1):
-            best_row = (cand, row)
-    best, base_row = best_row
-    grid = mdl.TUNING_GRIDS[best.family]
-    # Every (grid point, fold) fit runs concurrently on the shared cluster.
-    train = prepared.rows.filter(F.col("split") == "train")
-
-    # For boosting, only the longest round count of each grid group is fitted;
-    # the shorter counts are scored from the first trees of that fit.
-    groups: dict[str, list[dict]] = {}
-    for params in grid:
-        rest = {k: v for k, v in params.items() if k != "maxIter" or best.family != "boosted"}
-        groups.setdefault(json.dumps(rest, sort_keys=True), []).append(params)
-    fits = []
-    for members in groups.values():
-        longest = max(members, key=lambda p: p.get("maxIter", 0))
-        shorter = sorted({p["maxIter"] for p in members if p is not longest and "maxIter" in p
-                          and p["maxIter"] < longest.get("maxIter", 0)})
-        fits.append((longest, shorter))
-
-    def fold_auc(args):
-        (params, shorter), fold = args
-        cand = mdl.Candidate(best.name, best.family, params)
-        fit_rows = train.filter(F.col("fold") != fold)
-        hold = train.filter(F.col("fold") == fold)
-        model = cand.estimator(fit_rows.count()).fit(fit_rows)
-        out = [(json.dumps(params, sort_keys=True), fold, mdl.ev.auc_of(mdl.scored_frame(model, hold)))]
-        for rounds in shorter:
-            out.append((json.dumps({**params, "maxIter": rounds}, sort_keys=True), fold,
-                        mdl.ev.auc_of(mdl.prefix_scored(model, hold, rounds))))
-        return out
+    test = prepared.rows.filter(F.col("split") == "test")
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = [r for rs in pool.map(fold_auc, [(f, k) for f in fits for k in range(5)]) for r in rs]
-    by_params: dict[str, list[float]] = {}
-    for key, _, auc in results:
-        if auc is not None:
-            by_params.setdefault(key, []).append(auc)
-    scored = sorted(((sum(v) / len(v), k, v) for k, v in by_params.items()), key=lambda t: (-t[0], t[1]))
-    mean, key, aucs = scored[0]
-    std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5
-    tuned = mdl.Candidate(best.name, best.family, json.loads(key))
-    model = mdl.fit(tuned, prepared.rows)
-    m = mdl.evaluate(model, prepared.rows.filter(F.col("split") == "test"))
-    mdl.save_bundle(spark, model, best.name, prepared, source_dir, "core_tuned",
-                    {"params": json.loads(key)})
-    out.append((best.name, "tuned", m["auc"], mean, std, key))
+    def row(cand: mdl.Candidate, stage: str, model, folds: list[dict]) -> tuple:
+        return (cand.name, stage, mdl.evaluate(model, test)["auc"], *mdl.cv_summary(folds), json.dumps(cand.params, sort_keys=True))
+
+    results = mdl.fit_with_folds(cands, prepared.rows)
+    out = [row(c, "baseline", *results[c.name]) for c in cands]
+    best, base = max(zip(cands, out, strict=True), key=lambda pair: pair[1][2] or -1.0)
+    tuned = mdl.Candidate(best.name, best.family, best_params(best, prepared.rows))
+    model, folds = mdl.fit_with_folds([tuned], prepared.rows)[tuned.name]
+    if (mdl.cv_summary(folds)[0] or -1.0) < (base[3] or -1.0) - 0.01:
+        tuned, (model, folds) = best, results[best.name]
+    mdl.save_bundle(spark, model, tuned.name, prepared, source_dir, "core_tuned", {"params": tuned.params})
+    out.append(row(tuned, "tuned", model, folds))
     return spark.createDataFrame(out, "model string, stage string, test_auc double, "
                                       "cv_auc_mean double, cv_auc_std double, params string")
 

@@ -246,26 +246,6 @@ def fit_with_folds(candidates: list[Candidate], rows: DataFrame, k: int = 5,
     return out
 
 
-def prefix_scored(model, rows: DataFrame, rounds: int) -> DataFrame:
-    """(actual, score) of a boosted model cut to its first ``rounds`` trees.
-
-    Boosting adds one tree per round and a round never depends on later
-    ones, so the first trees of a longer fit are the shorter fit; the score
-    is the churn probability 1 / (1 + exp(-2 margin)) of that prefix.
-    """
-    df = rows.select("label", "features")
-    terms = []
-    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights[:rounds])):
-        name = f"_tree{i}"
-        df = tree.copy().setPredictionCol(name).transform(df)
-        terms.append(F.col(name) * F.lit(float(weight)))
-    margin = terms[0]
-    for t in terms[1:]:
-        margin = margin + t
-    return df.select((F.col("label") == 1.0).alias("actual"),
-                     (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).alias("score"))
-
-
 def cv_summary(folds: list[dict]) -> tuple[float | None, float | None]:
     aucs = [f["auc"] for f in folds if f["auc"] is not None]
     if not aucs:

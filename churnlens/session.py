@@ -54,7 +54,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the output layout (bundles, stores, stream checkpoints). A job
 # whose plan or bundle format changes bumps it, so a restarted stream never
 # resumes from a checkpoint written by an incompatible plan.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def dataset_tag(source_dir: str) -> str:

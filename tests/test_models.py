@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnlens.operators.attributions import summary_text
-from churnlens.plans import model_jobs
+from churnlens.plans import boosting_search, model_jobs
 from churnlens.plans import models as mdl
 
 
@@ -89,19 +90,32 @@ def test_tree_explanations_rank_attributions(spark, sf0001):
         assert r["summary"].startswith("Customer has ")
 
 
-def test_boosted_prefix_scores_equal_a_shorter_fit(spark, sf0001):
-    prepared = model_jobs._visual_prepared(spark, sf0001)
-    rows = prepared.rows
-    hold = rows.filter(F.col("split") == "test")
-    params = {"maxDepth": 3, "stepSize": 0.2, "subsamplingRate": 0.8}
-    long_fit = mdl.fit(mdl.Candidate("b", "boosted", {**params, "maxIter": 12}), rows)
-    short_fit = mdl.fit(mdl.Candidate("b", "boosted", {**params, "maxIter": 6}), rows)
-    a = {r["customer_id"]: r["score"] for r in
-         mdl.scored_frame(short_fit, hold).collect()}
-    b = [r["score"] for r in mdl.prefix_scored(long_fit, hold.orderBy("customer_id"), 6).collect()]
-    assert [pytest.approx(a[c], abs=1e-12) for c in sorted(a)] == b
-    assert mdl.ev.auc_of(mdl.prefix_scored(long_fit, hold, 6)) == pytest.approx(
-        mdl.ev.auc_of(mdl.scored_frame(short_fit, hold)), abs=1e-12)
+def test_boosted_search_judges_like_spark(spark, sf001):
+    """Fold AUC of the search against Spark's own boosting, and shorter fits as the beginning of longer ones."""
+    rows = model_jobs._visual_prepared(spark, sf001).rows
+    params = {"maxDepth": 3, "stepSize": 0.2, "subsamplingRate": 1.0}
+    found = {r["params"]: r["auc"] for r in boosting_search.search(
+        rows.filter(F.col("split") == "train"), [{**params, "maxIter": n} for n in (5, 15)]).collect()}
+    assert len(found) == 2
+    spark_auc = mdl.cv_summary(mdl.cross_validate(mdl.Candidate("b", "boosted", {**params, "maxIter": 15}), rows))[0]
+    assert found[json.dumps({**params, "maxIter": 15}, sort_keys=True)] == pytest.approx(spark_auc, abs=0.03)
+    draw = np.random.default_rng(1)
+    bins, churned = draw.integers(0, 32, (300, 5)), draw.random(300) < 0.4
+    long, short = (boosting_search.boost(bins, churned, np.arange(200), {**params, "subsamplingRate": 0.8}, r) for r in ([6, 12], [6]))
+    assert np.array_equal(long[6], short[6]) and not np.array_equal(long[12], short[6])
+
+
+def test_one_tree_takes_the_best_split():
+    """A single level against every possible split of every feature."""
+    draw = np.random.default_rng(2)
+    bins, target = draw.integers(0, 32, (80, 4)), draw.normal(size=80)
+    got = boosting_search.grow_tree(bins, target, np.arange(80), 1, 5)
+    def error(left):
+        return sum(((target[s] - target[s].mean())**2).sum() for s in (left, ~left))
+    splits = [bins[:, j] <= c for j in range(4) for c in range(31)]
+    least = min(error(s) for s in splits if min(s.sum(), (~s).sum()) >= 5)
+    assert ((target - got)**2).sum() == pytest.approx(least)
+    assert boosting_search.rank_auc(np.array([1.0, 2, 2, 3]), np.array([False, True, False, True])) == 0.875
 
 
 def test_reloaded_sql_bundle_scores_raw_profile_rows(spark, sf0001):

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from churnlens.operators import alerts
-from churnlens.operators.throttle import quota_audit, throttle_bucket, throttle_window
+from churnlens.operators.throttle import _ordered, quota_audit, throttle_bucket, throttle_window
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -187,3 +187,13 @@ def test_high_latency_alert_matches_tick_replay(spark):
     want = _runs(ticks, holds, 2)
     assert sorted((r[0].replace(tzinfo=UTC), r[1].replace(tzinfo=UTC), r[2]) for r in got) == want
     assert want
+
+
+def test_a_busy_client_is_judged_in_several_parts(spark):
+    """Ten bursts with pauses, made up for the test: each is dealt by its own key."""
+    rows = [(f"r{i:04d}", "hot", T0 + dt.timedelta(seconds=100 * (i // 50) + i % 50 / 10), "free", False) for i in range(500)]
+    df = spark.createDataFrame(rows, "request_id string, client_id string, logged_at timestamp, tier string, blocked boolean")
+    parts = _ordered(df, [], 60_000_000).groupBy("client_id", "_spell").count().collect()
+    assert len(parts) == 10 and {r["count"] for r in parts} == {50}
+    want = _window_replay(rows, 7, 60)
+    assert all((r["allowed"], r["remaining"]) == want[r["request_id"]][:2] for r in throttle_window(df, 7, 60).collect())

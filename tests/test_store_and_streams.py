@@ -65,13 +65,13 @@ def test_published_store_holds_no_erased_customer(spark, odd):
     loaded = store_jobs.published_store(spark, odd)
     gone = store_jobs.closed_customers(spark, odd).collect()
     assert gone and feature_jobs.features_core(spark, loaded).count() > 0
-    counts = {r["table_name"]: r for r in store_jobs.delete_customers(spark, odd).collect()}
+    store_jobs.delete_customers(spark, odd).collect()
     current = store_jobs.published_store(spark, odd)
     assert current != loaded
     ids = spark.createDataFrame(gone)
     for name in STORE_TABLES:
-        left = read_table(spark, current, name)
-        assert left.count() == counts[name]["rows_after"]
+        before, left = (read_table(spark, version, name) for version in (loaded, current))
+        assert left.count() == before.join(ids, "customer_id", "left_anti").count()
         assert left.join(ids, "customer_id", "left_semi").count() == 0
 
 
@@ -133,6 +133,33 @@ def test_stream_restart_loses_and_repeats_nothing(spark, odd):
         assert out[name]["rows_written"] + out[name]["duplicates_dropped"] == out[name]["rows_read"]
 
 
+def test_feedback_a_microsecond_apart_is_kept(spark):
+    """Made-up feedback: rows that differ in one column only, null or not, and real repeats in later files."""
+    src = tempfile.mkdtemp(prefix="feedback-")
+    row = ["c", True, False, "data_quality", 0.5, 3, None]
+    times = ["2024-01-01 10:00:00.000001", "2024-01-01 10:00:00.000002", "2023-12-31 23:59:59.999999"]
+    rows = [(t, *row) for t in times] + [(times[0], *row[:-1], ""), (times[0], None, *row[1:])]
+    for _ in range(2):
+        df = spark.createDataFrame(rows + rows[:2], "logged_at string, customer_id string, predicted_churn boolean, actual_churn boolean, "
+                                   "feedback_type string, confidence double, rating int, notes string")
+        df.select(F.to_timestamp("logged_at").alias("logged_at"), F.lit(None).cast("timestamp").alias("ingested_at"), *df.columns[1:]).write.mode(
+            "append").parquet(f"{src}/feedback_log.parquet")
+        found = streams.ingest_feedback_stream(spark, src).collect()
+        assert len(found) == len({(r.logged_at, r.customer_id) for r in found}) + 1 == len(rows)
+
+
+def test_an_unfinished_batch_is_completed(spark):
+    """A batch that broke off after writing some rows is handed over again."""
+    from churnlens.streaming.daytables import append_new, read_days
+
+    path = tempfile.mkdtemp(prefix="days-") + "/t"
+    rows = spark.range(50).select("id", F.timestamp_seconds(F.col("id") * 20_000).alias("time"))
+    append_new(rows.filter("id % 3 = 0"), path, "time", ["id"])
+    for _ in range(2):
+        append_new(rows.unionByName(rows), path, "time", ["id"])
+    assert sorted(r.id for r in read_days(spark, path, rows.schema).collect()) == list(range(50))
+
+
 def test_streams_keep_rows_however_late(spark, odd, monkeypatch):
     """The newer half of every table arrives first, the older half after a restart."""
     from churnlens.operators import monitoring as mon
