@@ -98,12 +98,13 @@ class LanguageFilter:
 
 
 def fit_languages(examples: DataFrame, text_col: str = "text", lang_col: str = "lang", max_examples: int = 20_000,
-                  max_grams: int = 30_000, share: float = 0.25) -> LanguageFilter:
+                  share: float = 0.25) -> LanguageFilter:
     """Learn from rows with a text and a language.
 
     `max_examples` bounds the rows read (beyond it, about so many, by a hash of
-    their text). A language keeps its `max_grams` most frequent n-grams that are
-    at least `share` times as frequent in it as in any other.
+    their text), and with them the size of the model. A language keeps every n-gram
+    that is at least `share` times as frequent in it as in any other. Of languages
+    with equal counts the first by name is taken.
     """
     rows = (examples.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
             .where(F.col("text").isNotNull() & F.col("lang").isNotNull()))
@@ -127,8 +128,7 @@ def fit_languages(examples: DataFrame, text_col: str = "text", lang_col: str = "
     totals = examples.sparkSession.createDataFrame([(lang, float(sizes[lang])) for lang in languages], "lang string, total double")
     rate = counted.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
     typical = rate.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where(F.col("rate") >= share * F.col("most"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    kept = typical.withColumn("place", place).where(F.col("place") <= max_grams).select("gram", "lang").toArrow()
+    kept = typical.select("gram", "lang").toArrow()
     counted.unpersist()
     code = {lang: i for i, lang in enumerate(languages)}
     return LanguageFilter.build(languages, kept["gram"].to_numpy().view(np.uint64),

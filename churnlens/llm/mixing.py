@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.ranking import running_totals
-from churnlens.llm.scratch import Scratch
+from churnlens.llm.scratch import Scratch, with_keys
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -76,29 +76,17 @@ def settle(size: np.ndarray, part: np.ndarray, rng: np.random.Generator) -> tupl
     return out, held
 
 
-def approach(size: np.ndarray, part: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-    """Turn single draws around, largest document first, wherever that brings the words taken nearer to those expected."""
-    out = drawn.copy()
-    over = float((size * (drawn - part)).sum())
-    for i in np.flatnonzero((part > 1e-9) & (part < 1 - 1e-9)):
-        change = size[i] * (1 - 2 * out[i])
-        if abs(over + change) < abs(over):
-            out[i], over = 1 - out[i], over + change
-    return out
-
-
 def duels(seed: int, level: int, last: bool) -> Callable[[pa.Table], pa.Table]:
-    """Settles one group of a source; the last level also draws for the document left open and evens that draw out."""
+    """Settles one group of a source; the last level also draws for the document left open."""
 
     def play(table: pa.Table) -> pa.Table:
         table = table.sort_by([("size", "descending"), ("id", "ascending")])
         name = table["source"][0].as_py()
         rng = np.random.default_rng([seed, level, table["bucket"][0].as_py(), *(name.encode() if name is not None else (256,))])
-        size, before = table["size"].to_numpy().astype(float), table["part"].to_numpy()
-        part, held = settle(size, before, rng)
+        part, held = settle(table["size"].to_numpy().astype(float), table["part"].to_numpy(), rng)
         if last and held >= 0:
             part[held] = float(rng.random() < part[held])
-            part, held = approach(size, before, part), -1
+            held = -1
         table = table.set_column(table.schema.get_field_index("part"), "part", pa.array(part))
         return table.append_column("settled", pa.array(np.arange(len(part)) != held))
 
@@ -150,6 +138,5 @@ def mixed_documents(docs: DataFrame, weights: list[float], budget: float = 1.0,
     """The documents of the mix with all their columns, each as often as it has copies; rows that share an id share a decision."""
     copies = (mix(docs, weights, budget, most, seed, id_col=id_col).where("copies > 0")
               .groupBy(F.col(id_col).alias("_mix_id")).agg(F.max("copies").cast("int").alias("_copies")))
-    taken = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_mix_id")))
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    taken = with_keys(docs, {"_id": F.col(id_col)}).join(copies, F.col("_id").eqNullSafe(F.col("_mix_id")))
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")

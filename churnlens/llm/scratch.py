@@ -41,6 +41,11 @@ class Scratch:
                 target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def with_keys(rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """The rows as one column `_row`, with keys beside it that can't clash with any column of theirs."""
+    return rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"), *[k.alias(name) for name, k in keys.items()])
+
+
 def fold_bucket(key: Column, folds: int = 5) -> Column:
     """The fold of a row: CRC-32 of its key written as text, modulo `folds`."""
     return F.crc32(key.cast("string").cast("binary")) % folds

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.scratch import Scratch
+from churnlens.llm.scratch import Scratch, with_keys
 
 KEY_BYTES = 16
 GROUP = 1 << 64  # keys of one group differ only below this
@@ -120,8 +120,7 @@ def shard_rows(rows: DataFrame, shards: int, size: Column, group: Column, id_col
     """
     scratch = Scratch(rows.sparkSession, "shards")
     keys = {"_group": F.xxhash64(group), "_tie": F.xxhash64(F.col(id_col)), "_size": F.coalesce(size.cast("bigint"), F.lit(0))}
-    # Wrapped, so that no column of the input can clash with one of these.
-    keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"), *[c.alias(n) for n, c in keys.items()])
+    keyed = with_keys(rows, keys)
     weighed = scratch.save(keyed.select(*keys), "sizes")
     total = weighed.agg(F.coalesce(F.sum("_size"), F.lit(0))).first()[0]
     edges = as_keys(boundaries(weighed, total, shards, tolerance) if total else [])

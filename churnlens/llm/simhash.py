@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import components
-from churnlens.llm.scratch import Scratch
+from churnlens.llm.scratch import Scratch, with_keys
 
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 MOST_BITS = 4
@@ -204,4 +204,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     key = F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_key")
     found = near_duplicates(docs, id_col, text_col, length, most_bits)
     kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(key)
-    return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    return with_keys(docs, {"_key": key}).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
