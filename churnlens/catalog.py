@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "features_core": feature_jobs.features_core,
     "composite_scores": feature_jobs.composite_scores,
     "monthly_feature_snapshots": feature_jobs.monthly_feature_snapshots,
+    "feature_drift": feature_jobs.feature_drift,
     "rolling_avg_amount": feature_jobs.rolling_avg_amount,
     "value_tier": feature_jobs.value_tier,
     "net_charges": feature_jobs.net_charges,
@@ -58,6 +59,8 @@ JOBS: dict[str, Job] = {
     "value_shares": report_jobs.value_shares,
     "satisfaction_by_category": report_jobs.satisfaction_by_category,
     "retention_targets": report_jobs.retention_targets,
+    "payment_failure_impact": report_jobs.payment_failure_impact,
+    "churn_survival": report_jobs.churn_survival,
     "data_quality_report": quality_jobs.data_quality_report,
     "check_constraints": quality_jobs.check_constraints,
     "orphan_rows": quality_jobs.orphan_rows,
@@ -103,6 +106,8 @@ JOBS: dict[str, Job] = {
     "train_forest": model_jobs.train_forest,
     "train_boosted": model_jobs.train_boosted,
     "cross_validate": model_jobs.cross_validate,
+    "compare_feature_profiles": model_jobs.compare_feature_profiles,
+    "retrain_with_feedback": model_jobs.retrain_with_feedback,
     "score_customers": model_jobs.score_customers,
     "score_customers_sql": model_jobs.score_customers_sql,
     "explain_customers": model_jobs.explain_customers,

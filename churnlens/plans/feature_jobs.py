@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import DEFAULT_AS_OF
-from churnlens.operators import features as feat, snapshots
+from churnlens.operators import drift, features as feat, snapshots
 from churnlens.sources.tables import (customers_latest, labels_distinct, read_table, requests_distinct,
                                       tickets_latest, transactions_distinct)
 
@@ -109,3 +109,9 @@ def monthly_feature_snapshots(spark: SparkSession, source_dir: str) -> DataFrame
         transactions_distinct(spark, source_dir, ["transaction_id", "customer_id", "transaction_date", "amount", "status", "created_at"]),
         tickets.withColumn("_n", F.row_number().over(as_recorded)).filter(F.col("_n") == 1),
         labels_distinct(spark, source_dir, ["customer_id", "is_churned", "churn_date"]))
+
+
+def feature_drift(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which features of live scoring requests no longer look like the customers the model knows."""
+    numbers = [c for c in feat.PROFILE_FEATURES if c not in feat.CATEGORICAL]
+    return drift.feature_drift(features_visual(spark, source_dir, as_of), requests_distinct(spark, source_dir), numbers, feat.CATEGORICAL)

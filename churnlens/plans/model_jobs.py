@@ -22,7 +22,7 @@ from churnlens.operators.quality import validate_features
 from churnlens.plans import boosting_search, feature_jobs
 from churnlens.plans import models as mdl
 from churnlens.session import new_run_dir
-from churnlens.sources.tables import requests_distinct
+from churnlens.sources.tables import labels_distinct, read_table, requests_distinct
 
 VISUAL_NUMERIC = [c for c in PROFILE_FEATURES if c not in CATEGORICAL]
 CORE_NUMERIC = [c for c in CORE_FEATURES if c not in CATEGORICAL]
@@ -196,6 +196,51 @@ def train_churn_model_tuned(spark: SparkSession, source_dir: str) -> DataFrame:
                                       "cv_auc_mean double, cv_auc_std double, params string")
 
 
+def compare_feature_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The visual and the sql profile judged by the same forest on the same held-out customers.
+
+    The split depends only on a customer's id and label, so both profiles hold out the same.
+    """
+    labeled = labels_distinct(spark, source_dir).select("customer_id")
+    sql_rows = feature_jobs.features_sql(spark, source_dir).join(labeled, "customer_id", "left_semi")
+    out = []
+    for name, prepared in (("visual", _visual_prepared(spark, source_dir)),
+                           ("sql", mdl.prepare_coded(sql_rows, SQL_NUMERIC, CATEGORICAL))):
+        test = prepared.rows.filter(F.col("split") == "test")
+        m = mdl.evaluate(mdl.fit(mdl.FOREST, prepared.rows), test)
+        out.append((name, len(prepared.spec.names), test.count(), m["accuracy"], m["auc"]))
+    return spark.createDataFrame(out, "profile string, feature_count int, test_customers bigint, test_accuracy double, test_auc double")
+
+
+def corrected_labels(profile: DataFrame, feedback: DataFrame) -> DataFrame:
+    """The profile with the outcome reported last in place of the label, which moves to ``original``."""
+    reported = feedback.filter(F.col("actual_churn").isNotNull()).groupBy("customer_id").agg(
+        F.max(F.struct("logged_at", "actual_churn"))["actual_churn"].alias("_reported"))
+    return (profile.withColumnRenamed("is_churned", "original").join(reported, "customer_id", "left")
+            .withColumn("is_churned", F.coalesce("_reported", "original")).drop("_reported"))
+
+
+def retrain_with_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The churn model trained on the old labels and on those corrected by feedback; the latter is saved."""
+    feedback = read_table(spark, source_dir, "feedback_log")
+    profile = corrected_labels(feature_jobs.features_visual(spark, source_dir), feedback)
+    prepared = mdl.prepare_onehot(profile, VISUAL_NUMERIC, CATEGORICAL)
+    before = profile.select("customer_id", F.col("original").cast("double").alias("_original"))
+    rows = prepared.rows.join(before, "customer_id").persist()
+    test = rows.filter(F.col("split") == "test")
+    changes = rows.filter(~F.col("_original").eqNullSafe(F.col("label"))).count()
+    out = []
+    for name, changed, used in (("original", 0, rows.filter(F.col("_original").isNotNull()).withColumn("label", F.col("_original"))),
+                                ("updated", changes, rows)):
+        model = mdl.fit(mdl.LOGISTIC, used)
+        m = mdl.evaluate(model, test)
+        out.append((name, changed, used.filter(F.col("split") == "train").count(), test.count(), m["auc"], m["accuracy"]))
+    mdl.save_bundle(spark, model, "logistic_regression", prepared, source_dir, "visual_retrained")
+    rows.unpersist()
+    return spark.createDataFrame(out, "labels string, label_changes bigint, training_customers bigint, test_customers bigint, "
+                                      "test_auc double, test_accuracy double")
+
+
 # ---------------------------------------------------------------------------
 # Serving: alignment, scoring, attributions
 # ---------------------------------------------------------------------------

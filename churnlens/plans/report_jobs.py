@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import DEFAULT_AS_OF
-from churnlens.operators import reports as rep
+from churnlens.operators import churn_timing as timing, reports as rep
 from churnlens.sources.tables import (customers_latest, distinct_by, labels_distinct,
                                       read_table, tickets_latest, transactions_distinct)
 
@@ -103,3 +103,16 @@ def retention_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     predictions = distinct_by(read_table(spark, source_dir, "prediction_log"), "request_id")
     return rep.retention_targets(customers_latest(spark, source_dir),
                                  tickets_latest(spark, source_dir), predictions)
+
+
+def payment_failure_impact(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """What each reason for failed payments costs, in money and in customers."""
+    columns = ["transaction_id", "customer_id", "transaction_date", "transaction_type", "amount", "status", "failure_reason"]
+    return timing.payment_failure_impact(transactions_distinct(spark, source_dir, columns),
+                                         labels_distinct(spark, source_dir, ["customer_id", "is_churned", "churn_date"]), days)
+
+
+def churn_survival(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How long the customers of each plan stay."""
+    return timing.churn_survival(customers_latest(spark, source_dir),
+                                 labels_distinct(spark, source_dir, ["customer_id", "is_churned", "churn_date"]), as_of)
