@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.scratch import Scratch
+from churnlens.llm.scratch import Scratch, with_keys
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 256,
@@ -30,8 +30,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     lengths = sized.groupBy("_length").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_length")
     # Counted per beginning before lengths meet, so that a very common text weighs one row per task.
-    heads = (sized.select("_length", head.alias("_head")).groupBy("_length", "_head").agg(F.count(F.lit(1)).alias("_n"))
-             .join(lengths, "_length", "left_semi").where("_n > 1").select("_length", "_head", F.lit(True).alias("_shared")))
+    # Saved, so that Spark knows how few they are and sends them to the texts instead of moving every text.
+    heads = scratch.save(
+        sized.select("_length", head.alias("_head")).groupBy("_length", "_head").agg(F.count(F.lit(1)).alias("_n"))
+        .join(lengths, "_length", "left_semi").where("_n > 1").select("_length", "_head", F.lit(True).alias("_shared")), "heads")
     hashed = scratch.save(
         sized.withColumn("_head", head).join(heads, ["_length", "_head"], "left")
         .select("_id", F.when(F.col("_shared"), F.unhex(F.sha2("_text", 256))).alias("_full"),
@@ -51,5 +53,5 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mark = {"_key": F.coalesce(F.col(id_col).cast("string"), F.lit("")),
             "_hash": F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))}
     kept = duplicate_groups(docs, id_col, text_col, extra=mark).where("kept").select("_key", "_hash")
-    return (docs.withColumns(mark).join(kept, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", "_hash"])
-            .drop("_key", "_hash"))
+    return (with_keys(docs, mark).join(kept, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", "_hash"])
+            .select("_row.*"))
