@@ -47,7 +47,8 @@ def record(record_id: str, uri: str | None, payload: bytes, digest: str, refers_
 def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 30, level: int = 3) -> DataFrame:
     """Write rows of record_id, target_uri, payload, payload_digest, refers_to; returns path and length of every file (lazily).
 
-    A file appears under its name only when complete, so a repeated task replaces it.
+    A file appears under its name only when complete, and every attempt at a task has
+    names of its own, so one that ends late can't replace files already listed.
     """
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -59,7 +60,7 @@ def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 30, level
 
         def close() -> None:
             out.close()
-            name = f"part-{context.partitionId():06d}-{number:04d}.warc.gz"
+            name = f"part-{context.partitionId():06d}-{context.taskAttemptId()}-{number:04d}.warc.gz"
             system.move(part, f"{root}/{name}")
             rows.append((f"{folder}/{name}", size))
 
@@ -89,7 +90,7 @@ class Window:
     """Bytes of a file from `start` on, fetched as they are needed."""
 
     def __init__(self, file: pa.NativeFile, start: int):
-        self.file, self.start, self.data = file, start, b""
+        self.file, self.start, self.data = file, start, bytearray()
         file.seek(start)
 
     def more(self) -> bool:
@@ -98,7 +99,8 @@ class Window:
         return bool(new)
 
     def skip(self, to: int) -> None:
-        self.data, self.start = self.data[to - self.start:], to
+        del self.data[:to - self.start]
+        self.start = to
 
 
 def member_at(window: Window, at: int) -> tuple[bytes, int] | None:
@@ -205,8 +207,9 @@ def archive_pages(pages: DataFrame, least_bytes: int = 1000, split_bytes: int =
     rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).cast("string").alias("target_uri"), payload.alias("payload"),
                         F.sha1(payload).alias("payload_digest"))
     long_ = F.octet_length("payload") >= least_bytes
-    first = (rows.where(long_).groupBy("payload_digest").agg(F.max("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-             .where("_n > 1").drop("_n"))
+    # Saved, so that Spark knows its size: small, it goes to the pages; else both sides are plain tables and a very common page is split.
+    first = scratch.save(rows.where(long_).groupBy("payload_digest").agg(F.max("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                         .where("_n > 1").drop("_n"), "repeated")
     name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     known = rows.join(first, "payload_digest", "left")
     records = known.select(name("_id").alias("record_id"), "target_uri", "payload", "payload_digest", F.when(
