@@ -70,7 +70,8 @@ def url_model(urls: DataFrame, order: int = 5, trust: float = 4.0) -> DataFrame:
     the latter in characters.
     """
     scratch = Scratch(urls.sparkSession, "url-model")
-    rows = urls.select("accepted", F.explode(grams(F.col("text"), order)).alias("gram"))
+    spread = urls.repartition(urls.sparkSession.sparkContext.defaultParallelism)
+    rows = spread.select("accepted", F.explode(grams(F.col("text"), order)).alias("gram"))
     counted = rows.groupBy("gram").agg(F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("b"))
     kept = scratch.save(counted.withColumn("n", F.col("a") + F.col("b")), "grams")
     single = kept.where(F.length("gram") == 1)
@@ -103,7 +104,9 @@ def url_scores(urls: DataFrame, model: DataFrame, order: int = 5, frequent: int
     scratch = Scratch(urls.sparkSession, "url-scores")
     texts = scratch.save(urls.select("text").distinct(), "texts")
     common = F.broadcast(scratch.save(model.orderBy(F.desc("n"), "gram").limit(frequent), "common").select("gram", "change"))
-    rows = texts.withColumn("gram", F.explode(grams(F.col("text"), order)))
+    # A URL has dozens of n-grams, so the small table of texts is dealt to all cores before it grows.
+    rows = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism).withColumn(
+        "gram", F.explode(grams(F.col("text"), order)))
     near = rows.join(common, "gram").groupBy("text").agg(F.sum("change").alias("change"))
     far = rows.join(common, "gram", "left_anti").join(model, "gram").groupBy("text").agg(F.sum("change").alias("change"))
     parts = texts.withColumn("change", F.lit(0.0)).unionByName(near).unionByName(far)
