@@ -18,7 +18,7 @@ from churnlens.functions.columns import DEFAULT_AS_OF
 from churnlens.operators import attributions as attr
 from churnlens.operators.features import CATEGORICAL, CORE_FEATURES, PROFILE_FEATURES
 from churnlens.operators.prep import align_long
-from churnlens.operators.quality import validate_features
+from churnlens.operators.quality import feature_errors
 from churnlens.plans import boosting_search, feature_jobs
 from churnlens.plans import models as mdl
 from churnlens.session import new_run_dir
@@ -341,8 +341,10 @@ def tree_attributions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def top_factors(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    factors = attr.top_factors(linear_attributions(spark, source_dir), n)
-    return factors.select("customer_id", F.inline("top_factors")).select(
+    """The n strongest attributions of every customer, ranked where the customer's row lies."""
+    bundle = _attribution_bundle(spark, source_dir, "linear")
+    x = aligned(bundle, feature_jobs.features_visual(spark, source_dir), "customer_id")
+    return factor_rows(spark, bundle, x, "customer_id", n).select("customer_id", F.inline("top_factors")).select(
         "customer_id", "importance_rank", "feature", "impact", "shap_value", "feature_value")
 
 
@@ -395,22 +397,13 @@ def score_requests_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every request, score the valid ones, quarantine the rest with errors."""
     bundle = ensure_bundle(spark, source_dir)
     req = requests_distinct(spark, source_dir)
-    checked = req.join(validate_features(req).select("request_id", "errors"), "request_id")
-    out = score_requests(spark, bundle, checked)
-    (checked.filter(F.size("errors") > 0)
-     .write.parquet(new_run_dir(spark, "quarantine_requests", source_dir)))
-    return out
-
-
-def score_requests(spark: SparkSession, bundle: mdl.Bundle, checked: DataFrame) -> DataFrame:
-    """Scored valid rows and null-scored invalid rows, each with its error list."""
-    valid = checked.filter(F.size("errors") == 0)
-    scored = score_frame(bundle, valid, "request_id").select(
-        "request_id", "churn_probability", "will_churn", "confidence")
-    j = checked.select("request_id", "customer_id", "errors").join(scored, "request_id", "left")
+    checked = req.withColumn("errors", feature_errors(req))
+    rejected = checked.filter(F.size("errors") > 0)
+    rejected.write.parquet(new_run_dir(spark, "quarantine_requests", source_dir))
+    scored = score_frame(bundle, checked.filter(F.size("errors") == 0), "request_id", keep=("customer_id", "errors"))
     p = F.col("churn_probability")
-    return j.select("request_id", "customer_id", "churn_probability", "will_churn", "confidence",
-                    F.when(p.isNotNull(), attr.risk_level(p)).alias("risk_level"), "errors")
+    return scored.select("request_id", "customer_id", p, "will_churn", "confidence", attr.risk_level(p).alias("risk_level"),
+                          "errors").unionByName(rejected.select("request_id", "customer_id", "errors"), allowMissingColumns=True)
 
 
 def score_customers_sql(spark: SparkSession, source_dir: str) -> DataFrame:

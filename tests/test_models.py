@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnlens.operators.attributions import summary_text
+from churnlens.operators.quality import validate_features
 from churnlens.plans import boosting_search, model_jobs
 from churnlens.plans import models as mdl
 
@@ -126,3 +127,63 @@ def test_reloaded_sql_bundle_scores_raw_profile_rows(spark, sf0001):
     expected = {r["customer_id"]: r["score"] for r in mdl.scored_frame(model, prepared.rows).collect()}
     scored = model_jobs.score_frame(mdl.load_bundle(spark, path), profile).collect()
     assert {r["customer_id"]: r["churn_probability"] for r in scored} == pytest.approx(expected)
+
+
+def test_factors_and_ranking_follow_the_attributions(spark, sf0001):
+    model_jobs.ensure_bundle(spark, sf0001, "visual_logistic")
+    of, means = {}, {}
+    for r in model_jobs.linear_attributions(spark, sf0001).collect():
+        of.setdefault(r["customer_id"], []).append(r)
+        means.setdefault(r["feature"], []).append(abs(r["shap_value"]))
+    top = {}
+    for r in model_jobs.top_factors(spark, sf0001).collect():
+        top.setdefault(r["customer_id"], {})[r["importance_rank"]] = r
+    assert set(top) == set(of)
+    for customer, rows in of.items():
+        best = sorted(rows, key=lambda r: (-abs(r["shap_value"]), r["feature"]))[:10]
+        got = [top[customer][i + 1] for i in range(10)]
+        assert [g["feature"] for g in got] == [r["feature"] for r in best]
+        assert [g["shap_value"] for g in got] == [r["shap_value"] for r in best]
+        assert all((g["impact"] == "Increases churn risk") == (g["shap_value"] > 0) for g in got)
+    ranked = model_jobs.global_attributions(spark, sf0001).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, len(means) + 1))
+    assert [r["mean_abs_shap"] for r in ranked] == pytest.approx(sorted((sum(v) / len(v) for v in means.values()), reverse=True))
+    assert all(r["mean_abs_shap"] == pytest.approx(sum(means[r["feature"]]) / len(means[r["feature"]])) for r in ranked)
+
+
+def test_requests_are_scored_or_rejected(spark, sf0001, monkeypatch):
+    bundle = model_jobs.ensure_bundle(spark, sf0001, "visual_logistic")
+    monkeypatch.setattr(model_jobs, "ensure_bundle", lambda *_: bundle)
+    rows = {r["request_id"]: r for r in model_jobs.score_requests_batch(spark, sf0001).collect()}
+    requests = {r["request_id"]: r for r in model_jobs.requests_distinct(spark, sf0001).collect()}
+    assert set(rows) == set(requests)
+    errors = {r["request_id"]: r["errors"] for r in validate_features(model_jobs.requests_distinct(spark, sf0001)).collect()}
+    vectors = {}
+    for r in model_jobs.align_features(spark, sf0001).collect():
+        vectors.setdefault(r["request_id"], []).append(r)
+    names, weights = bundle.spec.names, bundle.model.coefficients.toArray()
+    assert any(errors.values()) and not all(errors.values())
+    for key, r in rows.items():
+        assert r["errors"] == errors[key] and r["customer_id"] == requests[key]["customer_id"]
+        inputs = [v["value"] for v in sorted(vectors[key], key=lambda v: v["position"])]
+        assert len(inputs) == len(names)
+        if errors[key]:
+            assert r["churn_probability"] is None and r["risk_level"] is None
+        else:
+            p = 1 / (1 + math.exp(-(np.dot(inputs, weights) + bundle.model.intercept)))
+            assert r["churn_probability"] == pytest.approx(p, abs=1e-9) and r["will_churn"] == (r["churn_probability"] > 0.5)
+            assert r["confidence"] == max(r["churn_probability"], 1 - r["churn_probability"])
+            assert r["risk_level"] == ("high" if p > 0.7 else "medium" if p > 0.3 else "low")
+
+
+def test_importance_comes_from_the_saved_forest(spark, sf0001, monkeypatch):
+    prepared = model_jobs._visual_prepared(spark, sf0001)
+    model = mdl.fit(mdl.Candidate("random_forest", "forest", {"numTrees": 8, "maxDepth": 4}), prepared.rows)
+    bundle = mdl.load_bundle(spark, mdl.save_bundle(spark, model, "random_forest", prepared, sf0001, "test_importance"))
+    monkeypatch.setattr(model_jobs, "ensure_bundle", lambda *_: bundle)
+    rows = model_jobs.feature_importance(spark, sf0001).collect()
+    given = dict(zip(prepared.spec.names, model.featureImportances.toArray(), strict=True))
+    assert [r["rank"] for r in rows] == list(range(1, 21)) and all(r["importance"] == given[r["feature"]] for r in rows)
+    assert [r["importance"] for r in rows] == sorted(given.values(), reverse=True)[:20]
+    info = model_jobs.model_info(spark, sf0001).first()
+    assert (info["model_type"], info["feature_names"], info["feature_count"]) == ("random_forest", prepared.spec.names, len(given))
