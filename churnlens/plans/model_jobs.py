@@ -226,7 +226,7 @@ def retrain_with_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
     profile = corrected_labels(feature_jobs.features_visual(spark, source_dir), feedback)
     prepared = mdl.prepare_onehot(profile, VISUAL_NUMERIC, CATEGORICAL)
     before = profile.select("customer_id", F.col("original").cast("double").alias("_original"))
-    rows = prepared.rows.join(before, "customer_id").persist()
+    rows = mdl.compacted(prepared.rows.join(before, "customer_id"), len(prepared.spec.names))
     test = rows.filter(F.col("split") == "test")
     changes = rows.filter(~F.col("_original").eqNullSafe(F.col("label"))).count()
     out = []

@@ -149,7 +149,7 @@ def impute_and_code(rows: DataFrame, medians: dict, codes: dict) -> DataFrame:
 VALUES_PER_PARTITION = 8_000_000
 
 
-def _compacted(rows: DataFrame, width: int) -> DataFrame:
+def compacted(rows: DataFrame, width: int) -> DataFrame:
     """The rows cached in as few partitions as their size asks for.
 
     A fit runs hundreds of short passes over them, so on small data the
@@ -168,7 +168,7 @@ def _assemble(split: DataFrame, spec: FeatureSpec) -> DataFrame:
     train = stratified_folds(assembled.filter(F.col("split") == "train").withColumn(
         "is_churned", F.col("label") == 1.0)).drop("is_churned")
     test = assembled.filter(F.col("split") == "test").withColumn("fold", F.lit(-1))
-    return _compacted(train.unionByName(test).checkpoint(eager=True), len(spec.names))
+    return compacted(train.unionByName(test).checkpoint(eager=True), len(spec.names))
 
 
 # ---------------------------------------------------------------------------
