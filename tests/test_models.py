@@ -7,12 +7,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from churnlens.operators.attributions import summary_text
 from churnlens.operators.quality import validate_features
-from churnlens.plans import boosting_search, model_jobs
+from churnlens.plans import boosting_search, logistic, model_jobs
 from churnlens.plans import models as mdl
 
 
@@ -187,3 +189,32 @@ def test_importance_comes_from_the_saved_forest(spark, sf0001, monkeypatch):
     assert [r["importance"] for r in rows] == sorted(given.values(), reverse=True)[:20]
     info = model_jobs.model_info(spark, sf0001).first()
     assert (info["model_type"], info["feature_names"], info["feature_count"]) == ("random_forest", prepared.spec.names, len(given))
+
+
+def test_folds_and_settings_are_fitted_in_shared_passes(spark, sf0001, monkeypatch):
+    """Several fits take no more passes than one, and every fold equals a fit of its own."""
+    rows = model_jobs._visual_prepared(spark, sf0001).rows
+    passes = []
+    plain = logistic._sum
+    monkeypatch.setattr(logistic, "_sum", lambda parts: passes.append(1) or plain(parts))
+    folds = mdl.cross_validate(mdl.LOGISTIC, rows)
+    assert len(passes) < 30
+    assert [f["fold"] for f in folds] == [1, 2, 3, 4, 5]
+    assert sum(f["rows"] for f in folds) == rows.filter("split = 'train'").count()
+    alone = mdl.fit(mdl.LOGISTIC, rows.filter("split = 'test' OR fold <> 2"))
+    held = mdl.scored_frame(alone, rows.filter("split = 'train' AND fold = 2"))
+    assert folds[2]["auc"] == pytest.approx(mdl.ev.auc_of(held), abs=1e-9)
+
+
+def test_boosted_trees_equal_those_of_spark(spark):
+    """Few distinct values, so that both see the same thresholds; made-up rows."""
+    draw = np.random.default_rng(3)
+    x = draw.integers(0, 12, (600, 4)).astype(float)
+    churned = draw.random(600) < 1 / (1 + np.exp(5 - x[:, 0] + x[:, 1] * (x[:, 2] > 5) / 2))
+    rows = spark.createDataFrame([(f"c{i}", float(c), "train", i % 5, Vectors.dense(v)) for i, (v, c) in enumerate(zip(x, churned, strict=True))],
+                                 ["customer_id", "label", "split", "fold", "features"]).persist()
+    ours = mdl.fit(mdl.Candidate("b", "boosted", {"maxIter": 6, "maxDepth": 3, "stepSize": 0.3}), rows)
+    theirs = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=1).fit(rows)
+    got, expected = ({r["customer_id"]: r["score"] for r in mdl.scored_frame(m, rows).collect()} for m in (ours, theirs))
+    assert np.mean([abs(got[c] - expected[c]) for c in got]) < 0.01
+    assert mdl.ev.auc_of(mdl.scored_frame(ours, rows)) == pytest.approx(mdl.ev.auc_of(mdl.scored_frame(theirs, rows)), abs=0.005)
