@@ -7,14 +7,14 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from churnlens.operators.attributions import summary_text
 from churnlens.operators.quality import validate_features
-from churnlens.plans import boosting_search, logistic, model_jobs
+from churnlens.plans import boosting_search, forest, logistic, model_jobs
 from churnlens.plans import models as mdl
 
 
@@ -218,3 +218,37 @@ def test_boosted_trees_equal_those_of_spark(spark):
     got, expected = ({r["customer_id"]: r["score"] for r in mdl.scored_frame(m, rows).collect()} for m in (ours, theirs))
     assert np.mean([abs(got[c] - expected[c]) for c in got]) < 0.01
     assert mdl.ev.auc_of(mdl.scored_frame(ours, rows)) == pytest.approx(mdl.ev.auc_of(mdl.scored_frame(theirs, rows)), abs=0.005)
+
+
+@pytest.mark.parametrize(("most_values", "depth"), [(8_000_000, 30), (600, 4)])
+def test_forests_judge_like_those_of_spark(spark, monkeypatch, most_values, depth):
+    """Also where nodes are too large for a task, so that the first levels are split together; made-up rows."""
+    monkeypatch.setattr(forest, "MOST_VALUES", most_values)
+    draw = np.random.default_rng(4)
+    x = draw.integers(0, 12, (900, 4)).astype(float)
+    churned = draw.random(900) < 1 / (1 + np.exp(5 - x[:, 0] + x[:, 1] * (x[:, 2] > 5) / 2))
+    rows = spark.createDataFrame([(f"c{i}", float(c), "train" if i % 3 else "test", i % 5, Vectors.dense(v)) for i, (v, c) in enumerate(zip(x, churned, strict=True))],
+                                 ["customer_id", "label", "split", "fold", "features"]).persist()
+    train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'")
+    model, folds = mdl.fit_with_folds([mdl.Candidate("f", "forest", {"numTrees": 40, "maxDepth": depth})], rows)["f"]
+    theirs = RandomForestClassifier(numTrees=40, maxDepth=depth, seed=1).fit(train)
+    assert model.getNumTrees == 40 and max(t.depth for t in model.trees) <= depth
+    assert sum(t.numNodes for t in model.trees) == pytest.approx(sum(t.numNodes for t in theirs.trees), rel=0.1)
+    ours = mdl.ev.auc_of(mdl.scored_frame(model, test))
+    assert ours == pytest.approx(mdl.ev.auc_of(mdl.scored_frame(theirs, test)), abs=0.03)
+    assert sum(f["rows"] for f in folds) == train.count() and mdl.cv_summary(folds)[0] == pytest.approx(ours, abs=0.06)
+
+
+def test_a_tree_leaves_every_row_in_the_leaf_its_splits_lead_to():
+    draw = np.random.default_rng(5)
+    bins, churned = draw.integers(0, 32, (500, 9)).astype(np.uint8), draw.random(500) < 0.4
+    weights = draw.poisson(1.0, 500).astype(np.uint8)
+    nodes, at = forest.grow(bins, churned, weights, 1, 30, 1, np.random.default_rng(6))
+    place = {int(i): j for j, i in enumerate(nodes[0])}
+    for row, leaf in zip(bins, at, strict=True):
+        node = 1
+        while (feature := int(nodes[1, place[node]])) >= 0:
+            node = 2 * node + int(row[feature] > nodes[2, place[node]])
+        assert place[node] == leaf
+    for j in np.flatnonzero(nodes[1] < 0):
+        assert nodes[4, j] == weights[at == j].sum() and nodes[5, j] == weights[(at == j) & churned].sum()
