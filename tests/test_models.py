@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.attributions import summary_text
 from churnlens.operators.quality import validate_features
-from churnlens.plans import boosting_search, forest, logistic, model_jobs
+from churnlens.plans import blocks, boosting_search, forest, logistic, model_jobs
 from churnlens.plans import models as mdl
 
 
@@ -206,6 +206,16 @@ def test_folds_and_settings_are_fitted_in_shared_passes(spark, sf0001, monkeypat
     assert folds[2]["auc"] == pytest.approx(mdl.ev.auc_of(held), abs=1e-9)
 
 
+def test_a_pass_over_the_training_rows_runs_all_its_tasks_at_once(spark, monkeypatch):
+    """Made-up rows, each of them worth a task."""
+    monkeypatch.setattr(blocks, "VALUES_PER_TASK", 1)
+    rows = spark.createDataFrame([(f"c{i}", float(i % 2), i % 5, Vectors.dense([i, 1.0])) for i in range(200)],
+                                 ["customer_id", "label", "fold", "features"])
+    packed = blocks.blocks_of(rows, 2, 6)
+    assert packed.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert packed.map(lambda block: len(block[0])).sum() == 200
+
+
 def test_boosted_trees_equal_those_of_spark(spark):
     """Few distinct values, so that both see the same thresholds; made-up rows."""
     draw = np.random.default_rng(3)
