@@ -1,7 +1,9 @@
 """Toxicity scores from the nearest labelled examples.
 
 A text becomes a plain TF-IDF vector over the words of the labelled examples. Words that
-few examples use can't tell neighbours apart, so they share one entry. The score is a vote
+few examples use can't tell neighbours apart, so they share one entry. But inflected
+languages spread an insult over many forms, each of them rare: where it judges the examples
+better, words that aren't frequent go by their first letters instead. The score is a vote
 of the nearest labelled examples by exact cosine, weighted by closeness and calibrated on
 the examples themselves, each judged by the others; the nearest ones are the evidence.
 
@@ -28,6 +30,7 @@ from churnlens.llm.scratch import Scratch
 
 WORD = re.compile(r"[^\W\d_]+")
 RARE = 0
+STEM_LETTERS = 4
 BLOCK = 64
 # More than the order of additions can change in a cosine.
 ROUNDING = 1e-9
@@ -39,11 +42,16 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
+def stem(word: str) -> str:
+    """The entry of all rare words that begin alike; no word is written so."""
+    return f"{word[:STEM_LETTERS]}*"
+
+
 def vector(text: str | None, vocabulary: dict[str, int], idf: np.ndarray) -> Vector:
     """Sorted entries and their weights, of length 1; a text without words has none."""
     counts: dict[int, int] = {}
     for word, n in Counter(words_of(text)).items():
-        at = vocabulary.get(word, RARE)
+        at = vocabulary.get(word) or vocabulary.get(stem(word), RARE)
         counts[at] = counts.get(at, 0) + n
     ids = np.array(sorted(counts), np.int64)
     weights = (1 + np.log([counts[i] for i in ids.tolist()])) * idf[ids]
@@ -178,14 +186,16 @@ def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                  max_examples: int = 3_000, voters: tuple[int, ...] = (10, 15, 25, 40, 60), least_share: float = 0.01,
-                 least_examples: int = 8) -> ToxicityModel:
+                 least_examples: int = 8, frequent_share: float = 0.05) -> ToxicityModel:
     """Fit on the documents that `labels` marks 0 or 1; other labels are left out.
 
     `max_examples` bounds the labels used: beyond it, they are taken by a hash of
     their id, about that many. Equal texts are one example, with all labels they
     have. A word has an entry of its own if at least `least_share` of the examples
-    and `least_examples` use it. Of the numbers of neighbours in `voters`, the one
-    that judges the examples best is taken.
+    and `least_examples` use it. Or else only words that `frequent_share` of them use have
+    one, and others that more than one example uses form an entry with those that begin
+    alike, if `least_examples` use any of them. Of these two vocabularies and the numbers of
+    neighbours in `voters`, those that judge the examples best are taken.
     """
     spark = docs.sparkSession
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -199,17 +209,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             F.min("label").alias("least"), F.max("label").alias("most")).drop("h"), "examples")
     n = examples.count()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"].to_pylist():
-                used.update(set(words_of(text)))
-        yield pa.RecordBatch.from_pydict({"word": pa.array(used.keys(), pa.string()), "n": pa.array(used.values(), pa.int64())})
+    id_type = docs.schema[id_col].dataType.simpleString()
 
-    used = (examples.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= max(least_examples, least_share * n)).toArrow().sort_by("word"))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch["text"].to_pylist()):
+                found = pa.array(set(words_of(text)), pa.string())
+                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array([i] * len(found), pa.int32())), found], ["id", "word"])
+
+    words = examples.select("id", "text").mapInArrow(split, f"id {id_type}, word string")
+    counted = words.groupBy("word").agg(F.count("*").alias("n"))
+    frequent = F.col("n") >= max(least_examples, frequent_share * n)
+    stems = (words.join(counted.where(~frequent & (F.col("n") > 1)), "word")
+             .groupBy(F.concat(F.substring("word", 1, STEM_LETTERS), F.lit("*")).alias("word"))
+             .agg(F.count_distinct("id").alias("n")).where(F.col("n") >= least_examples))
+    found = [_fit_entries(examples, used.toArrow().sort_by("word"), n, id_type, voters) for used in (
+        counted.where(F.col("n") >= max(least_examples, least_share * n)), counted.where(frequent).unionByName(stems))]
+    return min(found, key=lambda f: f[0])[1]
+
+
+def _fit_entries(examples: DataFrame, used: pa.Table, n: int, id_type: str, voters: tuple[int, ...]) -> tuple[float, ToxicityModel]:
+    """The model with the entries in `used` (word, n) and its mean squared error on the examples, each judged by the others."""
     vocabulary = {word: i + 1 for i, word in enumerate(used["word"].to_pylist())}
-    # Nearly every text has rare words.
+    # Nearly every text has words without an entry.
     idf = np.log(1 + n / np.concatenate([[max(n, 1)], used["n"].to_numpy()]))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +241,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                 [batch["id"], batch["least"], batch["most"], pa.array([i for i, _ in made], pa.list_(pa.int64())),
                  pa.array([w for _, w in made], pa.list_(pa.float64()))], ["id", "least", "most", "ids", "weights"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
     table = (examples.mapInArrow(vectors, f"id {id_type}, least int, most int, ids array<bigint>, weights array<double>")
              .toArrow().sort_by("id").combine_chunks())
     ends = np.cumsum(pc.list_value_length(table["ids"]).to_numpy())[:-1]
@@ -239,7 +260,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         missed = ((np.interp(raw, steps, levels) - truth)**2).mean()
         if missed < error:
             error, model.k, model.steps, model.levels = missed, k, steps, levels
-    return model
+    return error, model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

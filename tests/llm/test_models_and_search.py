@@ -121,6 +121,19 @@ def test_toxicity_where_most_examples_are_toxic(spark, docs_of):
     assert len(kept & {i for i in range(300, 400) if i % 5 < 3}) <= 6
 
 
+def test_insults_with_many_endings_are_found(spark, docs_of):
+    """Each form is rare, only their beginning is not; texts and insults are made up for the test."""
+    draw = random.Random(4)
+    ending = lambda: "".join(draw.choices("aeioulnrst", k=2))
+    words = ["".join(draw.choices("aeioulnrst", k=6)) for _ in range(150)]
+    texts = [" ".join(draw.choices(words, k=25) + [f"zwurg{ending()}" for _ in range(3 * (i % 3 == 0))]) for i in range(600)]
+    docs = docs_of(*enumerate(texts))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(450)], "doc_id bigint, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels)).collect() if r.doc_id >= 450}
+    assert len(kept & {i for i in range(450, 600) if i % 3}) >= 90
+    assert len(kept & {i for i in range(450, 600) if i % 3 == 0}) <= 5
+
+
 def test_every_word_of_the_examples_counts(spark, docs_of):
     """Words that one example uses share an entry; all others have their own, whatever the labels say of them."""
     texts = [f"common {'even' if i % 2 == 0 else 'odd'} only{'abcdefghijklmnopqrst'[i]}" for i in range(20)]
